@@ -68,10 +68,11 @@ FROM (SELECT unnest(regexp_extract_all(line, '[A-Za-z]+')) AS w FROM source_line
 GROUP BY lower(w)
 """
 
-# Words after lower-casing and deleting ASCII apostrophes.
+# Words after lower-casing and deleting ASCII apostrophes; the Unicode lower-case of a
+# dotted capital I is i plus a combining dot, which DuckDB's lower() does not produce.
 WORD_COUNTS_APOSTROPHE_SQL = """
 SELECT w AS word, count(*) AS cnt
-FROM (SELECT unnest(regexp_extract_all(replace(lower(line), '''', ''), '[a-z]+')) AS w FROM source_lines)
+FROM (SELECT unnest(regexp_extract_all(replace(lower(replace(line, 'İ', 'i' || chr(775))), '''', ''), '[a-z]+')) AS w FROM source_lines)
 GROUP BY w
 """
 
