@@ -119,21 +119,22 @@ def first_rows(ratings: DataFrame, n: int = 20, order: tuple[str, ...] = ("user_
 
 
 def movie_raters_approx(
-    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rsd: float = 0.01
+    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", lg_config_k: int = 14
 ) -> DataFrame:
     """Per movie: exact ``n_rows`` and an estimate ``raters`` of distinct users.
 
-    HyperLogLog++ sketches merge map-side, so the shuffle carries one small
-    sketch per movie and task instead of one row per (movie, user) pair.  With
-    ``rsd=0.01`` the estimate is within a few percent at any count, and small
-    counts are counted almost exactly.
+    Each task builds one HyperLogLog sketch per movie (DataSketches) and only
+    the sketches are shuffled and unioned, never one row per (movie, user)
+    pair.  Sketches of rarely rated movies stay small coupon lists that count
+    almost exactly; the hot movie's sketch is a fixed 2^k registers.  With
+    ``lg_config_k=14`` the relative standard error is about 0.8%.
     """
     return (
         ratings.where(F.col(item).isNotNull())
         .groupBy(item)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.approx_count_distinct(user, rsd).alias("raters"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(user), lg_config_k)).alias("raters"),
         )
     )
 

@@ -63,15 +63,17 @@ def top_words(lines: DataFrame, k: int = 20, mode: str = LETTERS, line: str = "l
     return top.select(rank.alias("rank"), "word", "cnt")
 
 
-def distinct_words_approx(lines: DataFrame, mode: str = LETTERS, line: str = "line", rsd: float = 0.005) -> DataFrame:
+def distinct_words_approx(lines: DataFrame, mode: str = LETTERS, line: str = "line", lg_config_k: int = 16) -> DataFrame:
     """One row: exact ``n_words`` and estimated ``distinct_words``.
 
-    A single HyperLogLog++ sketch replaces the shuffle of the vocabulary;
-    ``rsd=0.005`` keeps the estimate well within 2%.
+    Each task folds its words into one HyperLogLog sketch (DataSketches) and
+    only the sketches, a few kilobytes each, are merged; the vocabulary itself
+    is never shuffled.  ``lg_config_k=16`` gives a relative standard error of
+    about 0.4%, well inside 2%.
     """
     return words(lines, mode, line).agg(
         F.count(F.lit(1)).alias("n_words"),
-        F.approx_count_distinct("word", rsd).alias("distinct_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).alias("distinct_words"),
     )
 
 
