@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 PRICE_PATTERN = r"^(-?)(\$?)([0-9]+(\.[0-9]{1,2})?)( *\$)?$"
 
 
+def _col(price: Column | str) -> Column:
+    return F.col(price) if isinstance(price, str) else price
+
+
 def _trimmed(price: Column) -> Column:
     return F.regexp_replace(price, r"^\s+|\s+$", "")
 
 
-def price_is_valid(price: Column | str) -> Column:
-    """True when the text is a valid price, False otherwise (never NULL)."""
-    p = F.col(price) if isinstance(price, str) else price
-    t = _trimmed(p)
-    lead = F.regexp_extract(t, PRICE_PATTERN, 2)
-    trail = F.regexp_extract(t, PRICE_PATTERN, 5)
-    ok = t.rlike(PRICE_PATTERN) & ~((lead == F.lit("$")) & (trail != F.lit("")))
-    return F.coalesce(ok & price_amount(p).isNotNull(), F.lit(False))
+def _grammar_ok(t: Column) -> Column:
+    dollars = F.length(t) - F.length(F.replace(t, F.lit("$"), F.lit("")))
+    return t.rlike(PRICE_PATTERN) & (dollars <= 1)
 
 
 def price_amount(price: Column | str, precision: int = 18, scale: int = 2) -> Column:
@@ -36,11 +35,11 @@ def price_amount(price: Column | str, precision: int = 18, scale: int = 2) -> Co
     A number too large for the decimal type also gives NULL (and is then
     reported invalid) instead of failing the job.
     """
-    p = F.col(price) if isinstance(price, str) else price
-    t = _trimmed(p)
-    sign = F.regexp_extract(t, PRICE_PATTERN, 1)
-    number = F.regexp_extract(t, PRICE_PATTERN, 3)
-    lead = F.regexp_extract(t, PRICE_PATTERN, 2)
-    trail = F.regexp_extract(t, PRICE_PATTERN, 5)
-    ok = t.rlike(PRICE_PATTERN) & ~((lead == F.lit("$")) & (trail != F.lit("")))
-    return F.when(ok, F.concat(sign, number).try_cast(f"decimal({precision},{scale})"))
+    t = _trimmed(_col(price))
+    signed = F.regexp_replace(t, PRICE_PATTERN, "$1$3")
+    return F.when(_grammar_ok(t), signed.try_cast(f"decimal({precision},{scale})"))
+
+
+def price_is_valid(price: Column | str) -> Column:
+    """True when the text is a valid price, False otherwise (never NULL)."""
+    return F.coalesce(price_amount(price).isNotNull(), F.lit(False))

@@ -28,12 +28,12 @@ def validate_prices(purchases: DataFrame, price: str = "price") -> DataFrame:
 def valid_transactions(purchases: DataFrame) -> DataFrame:
     """One row per transaction with a valid price: ``trans_id, product, amount``.
 
-    A transaction's rows agree on product and price, so any of them will do.
+    A transaction's rows agree on product and price, so de-duplicating the
+    three columns leaves one row per transaction.  This is a hash aggregate
+    that already drops replays inside each task before the shuffle, instead
+    of a sort-based ``first()`` over string columns.
     """
-    checked = validate_prices(purchases).where("valid")
-    return checked.groupBy("trans_id").agg(
-        F.first("product").alias("product"), F.first("amount").alias("amount")
-    )
+    return validate_prices(purchases).where("valid").select("trans_id", "product", "amount").distinct()
 
 
 def product_price_stats(purchases: DataFrame) -> DataFrame:

@@ -22,8 +22,13 @@ from quarry.functions.columns import within_dates
 
 
 def distinct_catalog(movies: DataFrame, key: str = "movie_id") -> DataFrame:
-    """One row per movie: catalog rows equal in ``key`` are copies, keep one."""
-    return movies.dropDuplicates([key])
+    """One row per movie.
+
+    Catalog rows that share ``key`` are exact copies, so collapsing exact
+    repeats leaves one row per movie; ``distinct`` runs as a hash aggregate
+    with map-side de-duplication.
+    """
+    return movies.distinct()
 
 
 def ratings_profile(ratings: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
