@@ -101,3 +101,10 @@ def test_approximations_within_bounds(spark):
         tol = max(1, 0.01 * n)
         ranks = [i + 1 for i, v in enumerate(vals) if v == m]
         assert any(abs(r - mid) <= tol for r in ranks)
+
+
+def test_favourites_of_an_existing_user_match_sql(spark):
+    folder = data_dir("sf0.01")
+    sql = rq.USER_FAVOURITES_SQL.replace("4169", "7")
+    got = rows_of(rq.user_favourites(spark, folder, user_id=7))
+    assert got and got == sql_rows(folder, sql)
