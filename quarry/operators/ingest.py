@@ -77,9 +77,19 @@ def shard_of(shards: int) -> F.Column:
     return F.pmod(F.xxhash64("user_id"), F.lit(shards)).cast("int")
 
 
+def _by_shard(latest: DataFrame, shards: int) -> DataFrame:
+    """Rows of one shard in one task, so each shard is written as one file.
+
+    After the reduction a user has at most one row per movie, so even the
+    heaviest rater adds at most a catalog's worth of rows to its shard; size
+    ``shards`` so that a shard is a comfortable task.
+    """
+    return latest.withColumn("shard", shard_of(shards)).repartition(shards, "shard")
+
+
 def create_latest_table(rows: DataFrame, path: str, shards: int = 64) -> None:
     """Store the reduction of ``rows`` as a table sharded by user."""
-    latest_ratings(rows).withColumn("shard", shard_of(shards)).write.mode("errorifexists").partitionBy("shard").parquet(path)
+    _by_shard(latest_ratings(rows), shards).write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
@@ -105,15 +115,10 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, shards: int
     if not touched:
         return
     stored = stored_all.where(F.col("shard").isin(touched))
-    merged = (
-        latest_ratings(stored.select("user_id", "movie_id", "rating", "rated_at").unionByName(reduced.drop("shard")))
-        .withColumn("shard", shard_of(shards))
+    merged = _by_shard(
+        latest_ratings(stored.select("user_id", "movie_id", "rating", "rated_at").unionByName(reduced.drop("shard"))),
+        shards,
     )
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("shard").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path)

@@ -99,12 +99,16 @@ def title_prefix_match_any(spark: SparkSession, tables: str, prefixes=TITLE_PREF
     return _movies(spark, tables).where(keep).select("movie_id", "title")
 
 
-def ratings_ingest_validate(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def ratings_ingest_validate(
+    spark: SparkSession, tables: str, output: str | None = None, report=None
+) -> DataFrame:
     """Check raw ratings, store good rows and quarantined rows, return all with ``reason``.
 
     Good rows land in ``<output>/status=valid`` and bad ones with their reason
-    in ``<output>/status=quarantine``, written in one pass.  The returned rows
-    are read back from both tables.
+    in ``<output>/status=quarantine``, written in one pass.  Row counts per
+    reason (NULL for valid rows) are computed from the stored tables, reading
+    only the ``reason`` column, and handed to ``report`` (printed by default).
+    The returned rows are read back from both tables.
     """
     checked = ingest.check_ratings(_ratings(spark, tables), _movies(spark, tables))
     root = output or work_dir(spark, "ratings-ingest")
@@ -112,7 +116,10 @@ def ratings_ingest_validate(spark: SparkSession, tables: str, output: str | None
     cols = ["user_id", "movie_id", "rating", "rated_at", "reason"]
     valid = spark.read.parquet(valid_path).withColumn("reason", F.lit(None).cast("string")).select(*cols)
     bad = spark.read.parquet(quarantine_path).select(*cols)
-    return valid.unionByName(bad)
+    stored = valid.unionByName(bad)
+    counts = sorted(((r["reason"], r["n"]) for r in ingest.reason_counts(stored).collect()), key=lambda x: (x[0] is not None, x[0] or ""))
+    (report or print)("rows per reason: " + ", ".join(f"{k or 'valid'}={n}" for k, n in counts))
+    return stored
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating

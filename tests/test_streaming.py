@@ -75,3 +75,18 @@ def test_purchase_streams(spark, scratch):
     assert last == [(1, "TA", "x", "1$", t[1]), (2, "TB", "y", "2$", t[0])]
     st.run_to_end(st.start_distinct_transactions(st.read_stream(spark, src, st.PURCHASES_SCHEMA), b_cp, b_log, available_now=True))
     assert sorted(tuple(r) for r in latest_per_key(spark, b_log, ["user_id"]).collect()) == [(1, 2), (2, 2)]
+
+
+def test_merge_rewrites_only_touched_shards(spark, scratch):
+    import datetime as dt
+
+    table = os.path.join(scratch, "t")
+    rows = [(u, 1, 3.0, dt.datetime(2020, 1, 1)) for u in range(1, 200)]
+    ingest.create_latest_table(spark.createDataFrame(rows, st.RATINGS_SCHEMA), table)
+    shards = sorted(d for d in os.listdir(table) if d.startswith("shard="))
+    files = {d: sorted(os.listdir(os.path.join(table, d))) for d in shards}
+    ingest.merge_latest(spark, spark.createDataFrame([(5, 1, 4.0, dt.datetime(2021, 1, 1))], st.RATINGS_SCHEMA), table)
+    after = ingest.read_latest_table(spark, table)
+    assert after.count() == 199 and after.where("user_id = 5").first().rating == 4.0
+    changed = [d for d in shards if sorted(os.listdir(os.path.join(table, d))) != files[d]]
+    assert len(changed) == 1
