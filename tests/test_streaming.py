@@ -1,7 +1,6 @@
 import os
 import uuid
 
-import pytest
 
 from quarry.operators import ingest
 from quarry.operators.wordcount import raw_token_counts
