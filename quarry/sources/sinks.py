@@ -6,7 +6,9 @@ never mixed with a new one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -41,3 +43,13 @@ def write_sorted_pairs_file(
         .select("line")
     )
     lines.write.mode("errorifexists").text(path)
+
+
+def for_each_row(df: DataFrame, action: Callable[[Row], None]) -> None:
+    """Run a side effect for every row on the executors, in no set order."""
+    df.foreach(action)
+
+
+def for_each_partition(df: DataFrame, action: Callable[[Iterable[Row]], None]) -> None:
+    """Run a side effect once per partition (open one connection, send many rows)."""
+    df.foreachPartition(action)

@@ -21,3 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def distributed_values(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """Distribute a small driver-side collection as a table (e.g. parameters)."""
     return spark.createDataFrame(rows, schema)
+
+
+def register_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """Register Parquet tables from ``folder`` as temporary views for ``spark.sql``."""
+    frames = {name: read_table(spark, folder, name) for name in names}
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return frames

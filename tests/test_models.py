@@ -95,3 +95,14 @@ def test_logistic_fit_terms(spark):
     df = pq.survival_logistic_fit(spark, data_dir("sf0.01"))
     terms = [r.term for r in df.collect()]
     assert terms[0].startswith("sex=") and terms[-1] == "intercept" and "sibsp" in terms
+
+
+def test_join_predictions_scores_only_predicted_rows(spark):
+    actual = spark.createDataFrame(
+        [(1, 1, 1.0), (1, 2, 1.0), (2, 1, 5.0), (3, 3, 2.0), (1, 1, 1.0)], "user_id long, movie_id long, rating double"
+    )
+    predicted = spark.createDataFrame([(1, 1, 4.0), (1, 2, 3.5), (2, 1, 4.5)], "user_id long, movie_id long, prediction double")
+    joined = recommend.join_predictions(actual, predicted)
+    assert joined.count() == 4
+    m = recommend.error_metrics(joined).first()
+    assert (m.n_predicted, m.false_positives) == (4, 2) and m.mae == pytest.approx((3 + 2.5 + 0.5 + 3) / 4)

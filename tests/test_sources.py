@@ -67,3 +67,23 @@ def test_pairs_sinks(spark, scratch):
     with pytest.raises(Exception):
         sinks.write_sorted_pairs_file(counts, tab)
     assert sorted(os.listdir(tab)) == before
+
+
+def test_register_tables_and_sql(spark):
+    from quarry.sources.tables import register_tables
+
+    from .conftest import data_dir
+
+    register_tables(spark, data_dir("sf0.001"), ["movies"])
+    n = spark.sql("SELECT count(*) AS n FROM movies WHERE movie_id > :lo", args={"lo": 0}).first().n
+    assert n == spark.read.parquet(f"{data_dir('sf0.001')}/movies.parquet").where("movie_id > 0").count()
+
+
+def test_per_row_and_per_partition_sinks(spark):
+    acc = spark.sparkContext.accumulator(0)
+    df = spark.range(1, 6, numPartitions=2)
+    sinks.for_each_row(df, lambda r: acc.add(r.id))
+    assert acc.value == 15
+    parts = spark.sparkContext.accumulator(0)
+    sinks.for_each_partition(df, lambda rows: parts.add(1))
+    assert parts.value == 2

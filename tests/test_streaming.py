@@ -1,7 +1,6 @@
 import os
 import uuid
 
-
 from quarry.operators import ingest
 from quarry.operators.wordcount import raw_token_counts
 from quarry.streaming import jobs as st
