@@ -88,3 +88,19 @@ def test_merge_rewrites_only_touched_shards(spark, scratch):
     assert after.count() == 199 and after.where("user_id = 5").first().rating == 4.0
     changed = [d for d in shards if sorted(os.listdir(os.path.join(table, d))) != files[d]]
     assert len(changed) == 1
+
+
+def test_timed_trigger_runs_until_stopped(spark, scratch):
+    src, cp, out = (os.path.join(scratch, x) for x in ("in", "cp", "out"))
+    _publish(spark, [(1, None, "x y x"), (2, None, "")], st.FEED_SCHEMA, src, "a.parquet")
+    q = st.start_token_count(st.read_stream(spark, src, st.FEED_SCHEMA), cp, out, preview=lambda b, i: None, trigger_seconds=1)
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+        assert dict(spark.read.parquet(out).collect()) == {"x": 2, "y": 1, "": 1}
+        _publish(spark, [(3, None, "y")], st.FEED_SCHEMA, src, "b.parquet")
+        q.processAllAvailable()
+        assert dict(spark.read.parquet(out).collect()) == {"x": 2, "y": 2, "": 1}
+    finally:
+        q.stop()
+    assert not q.isActive
