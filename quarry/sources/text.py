@@ -62,22 +62,26 @@ def number_rows(df: DataFrame, start: int = 1, name: str = "line_no") -> DataFra
     """Add a consecutive position to rows in their current (file) order.
 
     Equivalent to ``zipWithIndex``: positions follow partition order, then row
-    order within a partition.  Only one row per partition is aggregated to
-    compute offsets, so no task ever sees more than its own partition.
+    order within a partition.  ``monotonically_increasing_id`` keeps the
+    record number within its partition in the lower 33 bits, so a row's
+    position is its partition's offset plus that number.  The offsets come
+    from one count per partition, a table with one row per partition that is
+    broadcast back; no row moves between tasks.
     """
     tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
+        "_within", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    within = F.row_number().over(Window.partitionBy("_pid").orderBy("_mid"))
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
     return (
         tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_off") + within - 1 + start).cast("long"))
-        .drop("_pid", "_mid", "_off")
+        .withColumn(name, (F.col("_off") + F.col("_within") + F.lit(start)).cast("long"))
+        .drop("_pid", "_within", "_off")
     )
 
 
