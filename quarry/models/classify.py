@@ -5,8 +5,9 @@ embarked`` into a label and a feature vector.  Categorical terms get one 0/1
 indicator per level except the last, levels ordered by falling frequency in
 the fitting rows with ties in code-point order; numeric terms pass through.
 That is the encoding of ``pyspark.ml.feature.RFormula``, with one difference
-needed for scoring new rows: a level never seen in fitting gives zeros for
-that term instead of an error.  The indicators are plain Column expressions
+needed for scoring new rows: a level never seen in fitting (or a NULL level)
+gives zeros for that term instead of an error.  A NULL number fails the job
+with a message naming the term, as ``RFormula`` does by default.  The indicators are plain Column expressions
 (no Python at transform time), and fitting is one small aggregate: the
 distinct levels of the categorical columns with their counts.
 
@@ -100,7 +101,9 @@ class FormulaFeaturesModel(Model):
                     F.when(value == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)) for level in self.levels[name]
                 )
             else:
-                cols.append(F.col(name).cast("double"))
+                value = F.col(name).cast("double")
+                message = F.lit(f"formula term {name} is NULL; impute it before building features")
+                cols.append(F.when(value.isNull(), F.raise_error(message).cast("double")).otherwise(value))
         return cols
 
     def feature_array(self) -> F.Column:

@@ -81,3 +81,10 @@ def test_auc_exact_against_pairs(spark):
     assert (n_pos, n_neg) == (3, 2) and auc == pytest.approx(brute)
     one_class = spark.createDataFrame([(1.0, 1)], "fare double, survived int")
     assert classify.score_auc(one_class, "fare", "survived")[2] is None
+
+
+def test_null_number_fails_with_a_clear_message(spark):
+    df = spark.createDataFrame([("a", 1.0, 0), ("b", None, 1)], "k string, n double, y int")
+    model = classify.FormulaFeatures(label="y", terms=[("k", "category"), ("n", "number")]).fit(df)
+    with pytest.raises(Exception, match="formula term n is NULL"):
+        model.transform(df).collect()

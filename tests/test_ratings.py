@@ -108,3 +108,15 @@ def test_favourites_of_an_existing_user_match_sql(spark):
     sql = rq.USER_FAVOURITES_SQL.replace("4169", "7")
     got = rows_of(rq.user_favourites(spark, folder, user_id=7))
     assert got and got == sql_rows(folder, sql)
+
+
+def test_hash_bucket_matches_md5_rule(spark):
+    import hashlib
+
+    rows = [(1, 10), (7, None), (2765, 123456), (4169, 1)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long")
+    got = [r.b for r in df.select(splits.hash_bucket().alias("b")).collect()]
+    def bucket(u, m):
+        text = f"0:{u}" if m is None else f"0:{u}:{m}"
+        return int(hashlib.md5(text.encode()).hexdigest()[:8], 16) % 100
+    assert got == [bucket(u, m) for u, m in rows]
