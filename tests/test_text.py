@@ -15,7 +15,7 @@ LINES = [
 
 
 def java_split(line):
-    """Reference behaviour of splitting at single spaces and dropping trailing empties."""
+    """Plain-Python split at single spaces that drops trailing empty pieces."""
     parts = line.split(" ")
     if line == "":
         return [""]
