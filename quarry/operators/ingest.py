@@ -6,8 +6,7 @@ and one write, partitioned by outcome, instead of scanning once per output.
 
 ``latest_ratings`` reduces rows to one per (user, movie) - the latest
 ``rated_at`` with NULL earliest, ties to the higher rating with NULL lowest.
-It is a ``max`` over a struct, so it aggregates partially before the shuffle
-and is idempotent: merging the same rows again changes nothing.
+It is idempotent: merging the same rows again changes nothing.
 ``merge_latest`` applies that reduction to a stored table in place, rewriting
 only the shards the updates touch.
 """
@@ -62,14 +61,29 @@ def reason_counts(checked: DataFrame) -> DataFrame:
 
 
 def latest_ratings(rows: DataFrame) -> DataFrame:
-    """One row per (user, movie): latest ``rated_at`` (NULL earliest), then higher rating."""
-    best = F.max(F.struct("rated_at", "rating")).alias("m")
-    return (
+    """One row per (user, movie): latest ``rated_at`` (NULL earliest), then higher rating.
+
+    Two hash aggregates over fixed-width columns, in one stage after a single
+    shuffle on (user, movie): the first keeps the highest rating per exact
+    time (so times become unique per pair), the second takes the latest time
+    and its rating, falling back to the NULL-time rating for pairs that have
+    no time at all.  Nothing is sorted, and a heavy rater's pairs are spread
+    by the (user, movie) hash.
+    """
+    per_time = (
         rows.where(F.col("movie_id").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(best)
-        .select("user_id", "movie_id", "m.rating", "m.rated_at")
+        .select("user_id", "movie_id", "rating", "rated_at")
+        .repartition("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", "rated_at")
+        .agg(F.max("rating").alias("rating"))
+    )
+    latest = per_time.groupBy("user_id", "movie_id").agg(
+        F.max("rated_at").alias("rated_at"),
+        F.max_by("rating", "rated_at").alias("_timed"),
+        F.max(F.when(F.col("rated_at").isNull(), F.col("rating"))).alias("_untimed"),
     )
+    rating = F.when(F.col("rated_at").isNull(), F.col("_untimed")).otherwise(F.col("_timed"))
+    return latest.select("user_id", "movie_id", rating.alias("rating"), "rated_at")
 
 
 def shard_of(shards: int) -> F.Column:

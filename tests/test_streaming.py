@@ -104,3 +104,30 @@ def test_timed_trigger_runs_until_stopped(spark, scratch):
     finally:
         q.stop()
     assert not q.isActive
+
+
+def test_latest_ratings_null_ordering_matches_brute_force(spark):
+    import datetime as dt
+
+    t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    rows = [
+        (1, 1, 2.0, None), (1, 1, None, None),          # no time at all: highest rating wins
+        (1, 2, 5.0, t1), (1, 2, None, t2),              # the latest row has no rating
+        (1, 3, 3.0, t2), (1, 3, 4.0, t2), (1, 3, 9.0, t1),  # equal latest times: higher rating
+        (1, 4, 5.0, t1), (1, 4, 9.0, None),             # a NULL time counts as earliest
+        (2, None, 1.0, t1),                             # no movie: ignored
+    ]
+
+    def order(r):
+        return (r[3] is not None, r[3] or dt.datetime.min, r[2] is not None, r[2] or 0.0)
+
+    best = {}
+    for r in rows:
+        if r[1] is None:
+            continue
+        k = (r[0], r[1])
+        if k not in best or order(r) > order(best[k]):
+            best[k] = r
+    df = spark.createDataFrame(rows, st.RATINGS_SCHEMA)
+    got = sorted(tuple(r) for r in ingest.latest_ratings(df).collect())
+    assert got == sorted(best.values())
