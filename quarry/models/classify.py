@@ -148,13 +148,15 @@ def with_folds(df: DataFrame, folds: int = 10, key: str = "passenger_id") -> Dat
 
 
 def cross_validate(
-    cleaned: DataFrame, grid: Sequence[float] = REG_GRID, folds: int = 10, max_iter: int = 10, parallelism: int = 4
+    cleaned: DataFrame, grid: Sequence[float] = REG_GRID, folds: int = 10, max_iter: int = 10
 ) -> CrossValidatorModel:
     """Choose the regularization by mean AUC over ``folds`` folds, then refit on all rows.
 
     Each fold re-fits the featurizer and the classifier on the other folds.
-    The best mean wins; the earlier grid value wins ties.
+    Folds run one after another; within a fold the grid values are fitted
+    concurrently.  The best mean wins; the earlier grid value wins ties.
     """
+    parallelism = len(grid)
     lr = logistic(max_iter=max_iter)
     pipeline = Pipeline(stages=[FormulaFeatures(), lr])
     params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
