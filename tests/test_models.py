@@ -106,3 +106,12 @@ def test_join_predictions_scores_only_predicted_rows(spark):
     assert joined.count() == 4
     m = recommend.error_metrics(joined).first()
     assert (m.n_predicted, m.false_positives) == (4, 2) and m.mae == pytest.approx((3 + 2.5 + 0.5 + 3) / 4)
+
+
+def test_logistic_fit_training_auc(spark):
+    folder = data_dir("sf0.01")
+    train = spark.read.parquet(f"{folder}/passengers.parquet")
+    cleaned = ops.PassengerCleaner().fit(train).transform(train)
+    model = classify.survival_pipeline(0.01).fit(cleaned)
+    auc = classify.auc_evaluator().evaluate(model.transform(cleaned))
+    assert auc >= 0.7
