@@ -15,7 +15,7 @@ from quarry.functions.text import apostrophe_free_words, letter_runs, raw_tokens
 TEXT_ALPHABET = list("abcXYZ019 \t'’.,;!-") + ["é", "ñ", "İ", "K", "ß"]
 PRICE_ALPHABET = list("0123456789.$- \t")
 
-SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def split_like_java(line):
