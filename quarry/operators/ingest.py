@@ -13,6 +13,7 @@ only the shards the updates touch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -113,26 +114,31 @@ def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, shards: int = 64) -> None:
     """Merge ``updates`` into the table at ``path`` in place.
 
-    Only the shards that receive updates are read and rewritten (dynamic
-    partition overwrite).  The merged shards are checkpointed to the session's
-    reliable checkpoint folder first, which cuts the read-from-self lineage
-    before the same folders are overwritten.  Re-running a merge with the same
-    updates leaves the table unchanged.
+    The reduced updates are kept in memory (spilling to disk) while they are
+    used twice: to find the shards they touch and to merge.  Only those
+    shards are read and rewritten (dynamic partition overwrite).  The merged
+    shards are checkpointed to the session's reliable checkpoint folder
+    first, which cuts the read-from-self lineage before the same folders are
+    overwritten.  Re-running a merge with the same updates leaves the table
+    unchanged.
     """
     try:
         stored_all = spark.read.parquet(path)
     except AnalysisException:
         create_latest_table(updates, path, shards)
         return
-    reduced = latest_ratings(updates).withColumn("shard", shard_of(shards))
-    touched = sorted(r[0] for r in reduced.select("shard").distinct().collect())
-    if not touched:
-        return
-    stored = stored_all.where(F.col("shard").isin(touched))
-    merged = _by_shard(
-        latest_ratings(stored.select("user_id", "movie_id", "rating", "rated_at").unionByName(reduced.drop("shard"))),
-        shards,
-    )
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    reduced = latest_ratings(updates).withColumn("shard", shard_of(shards)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = sorted(r[0] for r in reduced.select("shard").distinct().collect())
+        if not touched:
+            return
+        stored = stored_all.where(F.col("shard").isin(touched))
+        merged = _by_shard(
+            latest_ratings(stored.select("user_id", "movie_id", "rating", "rated_at").unionByName(reduced.drop("shard"))),
+            shards,
+        )
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
+    finally:
+        reduced.unpersist()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path)
