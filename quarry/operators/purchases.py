@@ -56,8 +56,12 @@ def product_price_stats(purchases: DataFrame) -> DataFrame:
     )
 
 
-def product_price_median_approx(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per product: ``n`` and an approximate median from a bounded-size summary."""
+def product_price_median_approx(purchases: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per product: ``n`` and an approximate median from a bounded-size summary.
+
+    The summary returns one of the amounts with rank error at most
+    ``n / accuracy``; its size grows with ``accuracy``, not with ``n``.
+    """
     tx = valid_transactions(purchases)
     return tx.groupBy("product").agg(
         F.count(F.lit(1)).alias("n"),

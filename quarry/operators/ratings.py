@@ -145,12 +145,13 @@ def movie_raters_approx(
 
 
 def movie_rating_median_approx(
-    ratings: DataFrame, item: str = "movie_id", rating: str = "rating", accuracy: int = 10000
+    ratings: DataFrame, item: str = "movie_id", rating: str = "rating", accuracy: int = 1000
 ) -> DataFrame:
     """Per movie: number of non-null ratings ``n`` and an approximate ``median``.
 
     ``percentile_approx`` keeps a bounded summary per group and returns one of
-    the actual values, with rank error at most ``n / accuracy``.
+    the actual values, with rank error at most ``n / accuracy`` (0.1% by
+    default); the summary's size grows with ``accuracy``, not with ``n``.
     """
     return (
         ratings.where(F.col(item).isNotNull() & F.col(rating).isNotNull())
