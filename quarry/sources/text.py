@@ -51,6 +51,8 @@ def read_text_folder(spark: SparkSession, folder: str, line_sep: str = "\n") ->
 
     ``path`` is the file's path relative to ``folder``.  Files are split across
     tasks by size, so one very large file does not end up in a single task.
+    As everywhere in Spark, files and folders whose names start with ``_`` or
+    ``.`` are treated as metadata (``_SUCCESS``, checksums) and not read.
     """
     fragment = _root_fragment(folder)
     full = decoded_file_path()
