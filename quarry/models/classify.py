@@ -9,7 +9,9 @@ needed for scoring new rows: a level never seen in fitting (or a NULL level)
 gives zeros for that term instead of an error.  A NULL number fails the job
 with a message naming the term, as ``RFormula`` does by default.  The indicators are plain Column expressions
 (no Python at transform time), and fitting is one small aggregate: the
-distinct levels of the categorical columns with their counts.
+distinct levels of the categorical columns with their counts, collected to
+the driver as ``StringIndexer`` collects its labels - so categorical terms
+should be low-cardinality columns.
 
 The featurizer is a ``pyspark.ml`` Estimator, so it sits in a ``Pipeline``
 with ``LogisticRegression`` and is re-fitted inside every cross-validation
