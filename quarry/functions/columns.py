@@ -38,7 +38,9 @@ def fold_names(names: Iterable[str], to_column: Callable[[str], Column], merge:
     return functools.reduce(merge, map(to_column, items))
 
 
-def fold_pairs(pairs: Iterable[tuple[Any, Any]], to_column: Callable[[tuple[Any, Any]], Column], merge: Merge) -> Column:
+def fold_pairs(
+    pairs: Iterable[tuple[Any, Any]], to_column: Callable[[tuple[Any, Any]], Column], merge: Merge
+) -> Column:
     """Map every pair to a Column and merge them left to right."""
     items = list(pairs)
     _require(items, "fold_pairs")

@@ -133,10 +133,8 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, shards: int
         if not touched:
             return
         stored = stored_all.where(F.col("shard").isin(touched))
-        merged = _by_shard(
-            latest_ratings(stored.select("user_id", "movie_id", "rating", "rated_at").unionByName(reduced.drop("shard"))),
-            shards,
-        )
+        both = stored.select("user_id", "movie_id", "rating", "rated_at").unionByName(reduced.drop("shard"))
+        merged = _by_shard(latest_ratings(both), shards)
         checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
     finally:

@@ -110,7 +110,9 @@ def rating_distribution(ratings: DataFrame, rating: str = "rating") -> DataFrame
     return ratings.groupBy(rating).agg(F.count(F.lit(1)).alias("n"))
 
 
-def first_rows(ratings: DataFrame, n: int = 20, order: tuple[str, ...] = ("user_id", "movie_id", "rated_at", "rating")) -> DataFrame:
+def first_rows(
+    ratings: DataFrame, n: int = 20, order: tuple[str, ...] = ("user_id", "movie_id", "rated_at", "rating")
+) -> DataFrame:
     """A repeatable preview: the first ``n`` rows in a fixed order, with ``pos``.
 
     Each order column ascends with NULLs first.  The sort-with-limit keeps

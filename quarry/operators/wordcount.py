@@ -63,7 +63,9 @@ def top_words(lines: DataFrame, k: int = 20, mode: str = LETTERS, line: str = "l
     return top.select(rank.alias("rank"), "word", "cnt")
 
 
-def distinct_words_approx(lines: DataFrame, mode: str = LETTERS, line: str = "line", lg_config_k: int = 16) -> DataFrame:
+def distinct_words_approx(
+    lines: DataFrame, mode: str = LETTERS, line: str = "line", lg_config_k: int = 16
+) -> DataFrame:
     """One row: exact ``n_words`` and estimated ``distinct_words``.
 
     Each task folds its words into one HyperLogLog sketch (DataSketches) and
