@@ -117,8 +117,9 @@ def ratings_ingest_validate(
     valid = spark.read.parquet(valid_path).withColumn("reason", F.lit(None).cast("string")).select(*cols)
     bad = spark.read.parquet(quarantine_path).select(*cols)
     stored = valid.unionByName(bad)
-    counts = sorted(((r["reason"], r["n"]) for r in ingest.reason_counts(stored).collect()), key=lambda x: (x[0] is not None, x[0] or ""))
-    (report or print)("rows per reason: " + ", ".join(f"{k or 'valid'}={n}" for k, n in counts))
+    counts = {r["reason"]: r["n"] for r in ingest.reason_counts(stored).collect()}
+    order = [None, *ingest.REASONS]
+    (report or print)("rows per reason: " + ", ".join(f"{k or 'valid'}={counts.get(k, 0)}" for k in order))
     return stored
 
 
