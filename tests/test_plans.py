@@ -34,3 +34,27 @@ def test_favourites_filter_reaches_scan(spark):
 def test_word_count_reads_only_the_line_column(spark):
     plan = plan_of(tq.word_counts_letters(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_report_aggregates_before_the_join(spark):
+    plan = plan_of(rq.movie_rating_report(spark, data_dir("sf0.001")))
+    join_at = plan.find("Join")
+    assert join_at >= 0 and "HashAggregate" in plan[join_at:]
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+
+
+def test_first_rows_is_a_top_k(spark):
+    assert "TakeOrderedAndProject" in plan_of(rq.ratings_first_rows(spark, data_dir("sf0.001")))
+
+
+def test_latest_ratings_is_one_shuffle_without_sorting(spark):
+    from quarry.operators.ingest import latest_ratings
+
+    df = latest_ratings(spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet"))
+    plan = plan_of(df)
+    assert plan.count("Exchange") == 1 and "Sort" not in plan and "HashAggregate" in plan
+
+
+def test_price_statistics_use_hash_aggregation_only(spark):
+    plan = plan_of(uq.product_price_stats(spark, data_dir("sf0.001")))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
