@@ -21,12 +21,14 @@ fold like any built-in stage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,35 +151,58 @@ def with_folds(df: DataFrame, folds: int = 10, key: str = "passenger_id") -> Dat
     return df.withColumn("fold", F.pmod(F.col(key), F.lit(folds)).cast("int"))
 
 
+@dataclass
+class TuningResult:
+    """Outcome of a cross-validated search: grid, mean metric per value, refitted best model."""
+
+    grid: list[float]
+    avg_metrics: list[float]
+    bestModel: PipelineModel
+
+    @property
+    def best_index(self) -> int:
+        return max(range(len(self.avg_metrics)), key=lambda i: (self.avg_metrics[i], -i))
+
+
 def cross_validate(
-    cleaned: DataFrame, grid: Sequence[float] = REG_GRID, folds: int = 10, max_iter: int = 10
-) -> CrossValidatorModel:
+    cleaned: DataFrame, grid: Sequence[float] = REG_GRID, folds: int = 10, max_iter: int = 10, parallelism: int = 16
+) -> TuningResult:
     """Choose the regularization by mean AUC over ``folds`` folds, then refit on all rows.
 
-    Each fold re-fits the featurizer and the classifier on the other folds.
-    Folds run one after another; within a fold the grid values are fitted
-    concurrently.  The best mean wins; the earlier grid value wins ties.
+    For every fold and grid value the pipeline (features, then logistic
+    regression) is fitted on the other folds and scored by exact AUC on the
+    held-out fold.  All fold x value fits are submitted together from a pool
+    of driver threads, so their small Spark jobs overlap instead of running
+    fold after fold (``CrossValidator`` only overlaps the grid values of one
+    fold).  The rows are cached once for the whole search.  The best mean
+    wins, the earlier grid value wins ties, and the winner is refitted on all
+    rows.
     """
-    parallelism = len(grid)
-    lr = logistic(max_iter=max_iter)
-    pipeline = Pipeline(stages=[FormulaFeatures(), lr])
-    params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
-    cv = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=params, evaluator=auc_evaluator(),
-        numFolds=folds, foldCol="fold", parallelism=parallelism,
-    )
-    return cv.fit(with_folds(cleaned, folds))
-
-
-def grid_results(cv_model: CrossValidatorModel) -> list[tuple[float, float, bool]]:
+    rows = with_folds(cleaned, folds).persist(StorageLevel.MEMORY_AND_DISK)
+    values = [float(g) for g in grid]
+
+    def score(task: tuple[int, int]) -> tuple[int, int, float]:
+        fold, j = task
+        model = survival_pipeline(values[j], max_iter).fit(rows.where(F.col("fold") != fold))
+        held_out = model.transform(rows.where(F.col("fold") == fold))
+        return fold, j, float(auc_evaluator().evaluate(held_out))
+
+    tasks = [(fold, j) for fold in range(folds) for j in range(len(values))]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+            scores = list(pool.map(score, tasks))
+    finally:
+        rows.unpersist()
+    avg = [sum(a for _, j, a in scores if j == k) / folds for k in range(len(values))]
+    result = TuningResult(values, avg, None)
+    result.bestModel = survival_pipeline(values[result.best_index], max_iter).fit(cleaned)
+    return result
+
+
+def grid_results(result: TuningResult) -> list[tuple[float, float, bool]]:
     """``(reg_param, mean_auc, chosen)`` per grid value, in grid order."""
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    out = []
-    for i, (pm, auc) in enumerate(zip(cv_model.getEstimatorParamMaps(), metrics)):
-        reg = next(v for p, v in pm.items() if p.name == "regParam")
-        out.append((float(reg), float(auc), i == best))
-    return out
+    best = result.best_index
+    return [(reg, auc, i == best) for i, (reg, auc) in enumerate(zip(result.grid, result.avg_metrics))]
 
 
 def predict_survival(model, cleaned: DataFrame) -> DataFrame:

@@ -115,3 +115,21 @@ def test_logistic_fit_training_auc(spark):
     model = classify.survival_pipeline(0.01).fit(cleaned)
     auc = classify.auc_evaluator().evaluate(model.transform(cleaned))
     assert auc >= 0.7
+
+
+def test_cross_validation_equals_crossvalidator(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    folder = data_dir("sf0.01")
+    train = spark.read.parquet(f"{folder}/passengers.parquet")
+    cleaned = ops.PassengerCleaner().fit(train).transform(train)
+    ours = classify.cross_validate(cleaned, folds=3)
+    lr = classify.logistic()
+    stock = CrossValidator(
+        estimator=Pipeline(stages=[classify.FormulaFeatures(), lr]),
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(classify.REG_GRID)).build(),
+        evaluator=classify.auc_evaluator(), numFolds=3, foldCol="fold",
+    ).fit(classify.with_folds(cleaned, 3))
+    assert ours.avg_metrics == pytest.approx(list(stock.avgMetrics), abs=1e-12)
+    assert classify.coefficient_rows(ours.bestModel) == classify.coefficient_rows(stock.bestModel)
