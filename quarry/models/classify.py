@@ -179,6 +179,7 @@ def cross_validate(
     rows.
     """
     rows = with_folds(cleaned, folds).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()  # fill the cache once instead of in every concurrent fit
     values = [float(g) for g in grid]
 
     def score(task: tuple[int, int]) -> tuple[int, int, float]:
