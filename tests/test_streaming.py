@@ -131,3 +131,18 @@ def test_latest_ratings_null_ordering_matches_brute_force(spark):
     df = spark.createDataFrame(rows, st.RATINGS_SCHEMA)
     got = sorted(tuple(r) for r in ingest.latest_ratings(df).collect())
     assert got == sorted(best.values())
+
+
+def test_text_file_stream_counts_like_batch(spark, scratch):
+    src, cp, out = (os.path.join(scratch, x) for x in ("in", "cp", "out"))
+    os.makedirs(src)
+    lines = ["a A  b,", "", "   ", " a ", "tab\there"]
+    for i, chunk in enumerate([lines[:2], lines[2:]]):
+        tmp = os.path.join(scratch, f"f{i}.txt")
+        with open(tmp, "w") as f:
+            f.write("".join(x + "\n" for x in chunk))
+        os.rename(tmp, os.path.join(src, f"f{i}.txt"))
+    stream = st.read_text_stream(spark, src, state_partitions=2)
+    st.run_to_end(st.start_token_count(stream, cp, out, preview=lambda b, i: None, available_now=True))
+    batch = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert dict(spark.read.parquet(out).collect()) == dict(raw_token_counts(batch).collect())
