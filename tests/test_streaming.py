@@ -146,3 +146,11 @@ def test_text_file_stream_counts_like_batch(spark, scratch):
     st.run_to_end(st.start_token_count(stream, cp, out, preview=lambda b, i: None, available_now=True))
     batch = spark.createDataFrame([(x,) for x in lines], "line string")
     assert dict(spark.read.parquet(out).collect()) == dict(raw_token_counts(batch).collect())
+
+
+def test_stream_session_keeps_the_callers_settings(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    session = st.stream_session(spark, 3)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert session.conf.get("spark.sql.session.timeZone") == zone
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
