@@ -133,3 +133,17 @@ def test_cross_validation_equals_crossvalidator(spark):
     ).fit(classify.with_folds(cleaned, 3))
     assert ours.avg_metrics == pytest.approx(list(stock.avgMetrics), abs=1e-12)
     assert classify.coefficient_rows(ours.bestModel) == classify.coefficient_rows(stock.bestModel)
+
+
+def test_top_movies_match_brute_force_scores(spark, als_model):
+    import numpy as np
+
+    top = recommend.top_movies_per_user(als_model, 10)
+    users = {r.id: np.array(r.features) for r in als_model.userFactors.collect()}
+    items = [(r.id, np.array(r.features)) for r in als_model.itemFactors.collect()]
+    for u in sorted(users)[:5]:
+        score = {m: float(users[u] @ f) for m, f in items}
+        tenth = sorted(score.values(), reverse=True)[9]
+        got = [r.movie_id for r in top.where(f"user_id = {u}").orderBy("rank").collect()]
+        assert len(set(got)) == 10
+        assert all(score[m] >= tenth - 1e-4 for m in got)
