@@ -42,8 +42,9 @@ def test_embarked_default_is_constant(spark):
     assert [r.embarked for r in df.select(ops.fill_embarked()).collect()] == ["C", "S", "S", " ", "s"]
 
 
-def test_formula_matches_rformula_on_training_rows(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_formula_matches_rformula_on_training_rows(spark, scale):
+    folder = data_dir(scale)
     train = spark.read.parquet(f"{folder}/passengers.parquet")
     cleaned = ops.PassengerCleaner().fit(train).transform(train)
     ours = classify.FormulaFeatures().fit(cleaned).transform(cleaned).select("passenger_id", "label", "features")
