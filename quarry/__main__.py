@@ -19,6 +19,7 @@ from quarry.session import builder
 
 
 def parse(argv: list[str]) -> argparse.Namespace:
+    """Parse the job name and its folders."""
     p = argparse.ArgumentParser(prog="python -m quarry", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="job", required=True)
     for name in ("wordcount-letters", "wordcount-apostrophe"):
@@ -46,6 +47,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None, spark=None) -> int:
+    """Run one job; uses ``spark`` when given, else builds a session."""
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = spark or builder(app_name=f"quarry {args.job}").getOrCreate()
     from quarry.plans import jobs

@@ -53,6 +53,7 @@ def map_pairs(pairs: Iterable[tuple[str, str]], to_column: Callable[[tuple[str,
 
 
 def column(name: str) -> Column:
+    """The column called ``name``."""
     return F.col(name)
 
 
@@ -116,6 +117,7 @@ def presence_flag(pair: tuple[str, str]) -> Column:
 
 
 def rename(pair: tuple[str, str]) -> Column:
+    """The source column under the output name, values and type unchanged."""
     src, alias = pair
     return F.col(src).alias(alias)
 

@@ -23,16 +23,19 @@ from pyspark.sql import functions as F
 
 
 def letter_runs(line: Column | str) -> Column:
+    """Maximal runs of ASCII letters, case kept (lower-case after exploding)."""
     c = F.col(line) if isinstance(line, str) else line
     return F.regexp_extract_all(c, F.lit("[A-Za-z]+"), 0)
 
 
 def apostrophe_free_words(line: Column | str) -> Column:
+    """Runs of a-z after Unicode lower-casing and deleting ASCII apostrophes."""
     c = F.col(line) if isinstance(line, str) else line
     return F.regexp_extract_all(F.replace(F.lower(c), F.lit("'"), F.lit("")), F.lit("[a-z]+"), 0)
 
 
 def raw_tokens(line: Column | str) -> Column:
+    """Pieces between single spaces, trailing empties dropped; ``""`` gives one empty token."""
     c = F.col(line) if isinstance(line, str) else line
     trimmed = F.rtrim(c)
     return (

@@ -78,6 +78,7 @@ class FormulaFeatures(Estimator):
 
 
 class FormulaFeaturesModel(Model):
+    """Fitted formula: the kept levels of every categorical term."""
     def __init__(self, label, terms, levels, features_col="features", label_col="label"):
         super().__init__()
         self.label = label
@@ -129,6 +130,7 @@ def logistic(reg_param: float = 0.01, max_iter: int = 10) -> LogisticRegression:
 
 
 def survival_pipeline(reg_param: float = 0.01, max_iter: int = 10) -> Pipeline:
+    """Formula features followed by logistic regression, as one estimator."""
     return Pipeline(stages=[FormulaFeatures(), logistic(reg_param, max_iter)])
 
 
@@ -140,6 +142,7 @@ def auc_evaluator(score_col: str = "rawPrediction", label_col: str = "label") ->
 
 
 def coefficient_rows(model: PipelineModel) -> list[tuple[str, float]]:
+    """``(term, coefficient)`` per feature, then the intercept."""
     features, lr = model.stages[0], model.stages[-1]
     rows = list(zip(features.feature_names, (float(c) for c in lr.coefficients)))
     rows.append(("intercept", float(lr.intercept)))

@@ -108,6 +108,7 @@ def create_latest_table(rows: DataFrame, path: str, shards: int = 64) -> None:
 
 
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored latest ratings, without the shard column."""
     return spark.read.parquet(path).select("user_id", "movie_id", "rating", "rated_at")
 
 

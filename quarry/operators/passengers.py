@@ -54,6 +54,7 @@ class AgeImputer:
 
 @dataclass(frozen=True)
 class AgeImputerModel:
+    """The fitted mean age and the column it fills."""
     column: str
     mean: float | None
 
@@ -91,6 +92,7 @@ class PassengerCleaner:
 
 @dataclass(frozen=True)
 class PassengerCleanerModel:
+    """Cleaning settings with the fitted age imputer."""
     spec: PassengerCleaner
     ages: AgeImputerModel
 
@@ -105,6 +107,7 @@ class PassengerCleanerModel:
 
 
 def with_source(df: DataFrame, source: str) -> DataFrame:
+    """Prefix the rows with a ``source`` column naming their roster."""
     return df.select(F.lit(source).alias("source"), *df.columns)
 
 
@@ -119,12 +122,15 @@ def port_names(df: DataFrame, pairs: Sequence[tuple[str, str]] = PORT_NAMES, col
 
 
 def fare_keep_positive(df: DataFrame, column: str = "fare") -> DataFrame:
+    """``passenger_id, fare_pos``: fares above 0, others NULL (NaN kept)."""
     return df.select("passenger_id", keep_positive((column, "fare_pos")))
 
 
 def cabin_presence(df: DataFrame, column: str = "cabin") -> DataFrame:
+    """``passenger_id, has_cabin``: 0 for a NULL cabin, else 1."""
     return df.select("passenger_id", presence_flag((column, "has_cabin")))
 
 
 def family_size(df: DataFrame, columns: Sequence[str] = ("sibsp", "parch")) -> DataFrame:
+    """``passenger_id, family``: row-wise sum of the columns, NULL if any is NULL."""
     return df.select("passenger_id", row_sum(columns).alias("family"))
