@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate
+from quarry.llm import decontaminate, packing
 from quarry.sources.tables import read_table
 
 
@@ -22,3 +24,12 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         (F.size("hit_spans") > 0).alias("contaminated"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Place every document's tokens into sequences of 1,024; the vocabulary defaults to $TOKENIZER_DIR's."""
+    return packing.pack(read_table(spark, tables, "documents"), tokenizer or default_tokenizer())
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
