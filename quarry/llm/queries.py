@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, packing
+from quarry.llm import decontaminate, language, packing, quality
 from quarry.sources.tables import read_table
 
 
@@ -33,3 +33,22 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizer: str | None = N
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def remainder(column: str, divisor: int) -> Column:
+    """A repeatable split of rows: CRC-32 of the identifier as text, modulo ``divisor``."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", remainder("doc_id", 4) == 2)
+    return language.identify(docs, ~F.col("held_out")).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    held_out = remainder("doc_id", 5) == 0
+    scores = quality.score_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
