@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language, packing, quality
+from quarry.llm import decontaminate, language, packing, quality, repeats
 from quarry.sources.tables import read_table
 
 
@@ -52,3 +52,9 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 0
     scores = quality.score_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document once passages of 20 words or more that occur earlier are removed."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
