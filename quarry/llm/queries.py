@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language, packing, quality, repeats
+from quarry.llm import decontaminate, language, near_duplicates, packing, quality, repeats
 from quarry.sources.tables import read_table
 
 
@@ -58,3 +58,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document once passages of 20 words or more that occur earlier are removed."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 90 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, tables, "documents"), length=3, percent=90)
