@@ -18,9 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from quarry.llm import words as W
-from quarry.session import checkpoint_root
 
 FEATURES = [
     "log_words", "word_bytes", "letters", "capitals", "digits", "spaces", "line_feeds", "stops", "shouts", "bars",
@@ -153,47 +153,39 @@ def train(features: np.ndarray, label: np.ndarray, rounds: int = 150, pairs: int
     return model
 
 
-def with_features(docs: DataFrame, text: str) -> DataFrame:
-    """Replace the column ``text`` by an array of the ``FEATURES``, named ``features``."""
+def with_column(docs: DataFrame, text: str, name: str, kind: DataType, compute) -> DataFrame:
+    """Add a column that ``compute`` derives from a slice of whole texts."""
+    docs = docs.drop(name)
     column = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in W.slices(batch.column(column)):
                 part = batch.slice(low, high - low)
-                rows = pa.array(list(describe(part.column(column))), pa.list_(pa.float64()))
-                rest = {n: c for k, (n, c) in enumerate(zip(part.schema.names, part.columns, strict=True)) if k != column}
-                yield pa.RecordBatch.from_arrays([*rest.values(), rows], names=[*rest, "features"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(compute(part.column(column)))], names=[*part.schema.names, name])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != text]
-    return docs.mapInArrow(run, ", ".join([*fields, "features array<double>"]))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(name, kind)]))
 
 
 def score_quality(
     docs: DataFrame, labels: DataFrame, learn_from: Column, text: str = "text", doc_id: str = "doc_id", label: str = "quality",
     sample_rows: int = 20_000,
 ) -> DataFrame:
-    """Return ``doc_id`` and ``score``, the probability of label 1, for every row of ``docs``.
-
-    The model learns from at most ``sample_rows`` labelled rows (chosen by a hash
-    of the identifier) for which ``learn_from``, a condition on ``doc_id``, holds.
-    Scores depend on the whole text alone.  NULL and empty texts are scored like
-    any other text of no words.  Labels that are NULL or name no document are
-    ignored; without any usable label every score is 0.5.  Repeated rows get equal
-    scores, and rows with a NULL identifier are scored too.
+    """Add ``score``, the probability of label 1, to every row of ``docs``.
+
+    The model learns from at most ``sample_rows`` labels (chosen by a hash of the
+    identifier) for which ``learn_from``, a condition on ``doc_id``, holds.  Scores
+    depend on the whole text alone.  NULL and empty texts are scored like any other
+    text of no words.  Labels that are NULL or name no document are ignored;
+    without any usable label every score is 0.5.  Repeated rows get equal scores,
+    and rows with a NULL identifier are scored too.  A column of ``docs`` named
+    ``score`` is replaced.
     """
-    checkpoint_root(docs.sparkSession)
-    described = with_features(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text").checkpoint()
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label")).dropna()
-    sample = known.where(learn_from).join(described, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
-    rows = sample.select("label", "features").toPandas()
+    sample = known.where(learn_from).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    labelled = texts.join(F.broadcast(sample), "doc_id").select("label", "text")  # at most sample_rows labels
+    rows = with_column(labelled, "text", "features", ArrayType(DoubleType()), lambda texts: list(describe(texts))).select("label", "features").toPandas()
     features = np.stack(rows["features"]) if len(rows) else np.zeros((0, len(FEATURES)))
     model = train(features, rows["label"].to_numpy())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                flat = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(flat))], names=["doc_id", "score"])
-
-    return described.mapInArrow(score, f"doc_id {described.schema['doc_id'].dataType.simpleString()}, score double")
+    return with_column(docs, text, "score", DoubleType(), lambda texts: model.score(describe(texts)))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language, near_duplicates, packing, quality, repeats
+from quarry.llm import decontaminate, embeddings, language, near_duplicates, packing, quality, repeats
 from quarry.sources.tables import read_table
 
 
@@ -50,7 +50,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     held_out = remainder("doc_id", 5) == 0
-    scores = quality.score_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), ~held_out)
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    scores = quality.score_quality(docs, read_table(spark, tables, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -63,3 +64,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, tables, "documents"), length=3, percent=90)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, and the one of each group to keep."""
+    return embeddings.near_duplicates(read_table(spark, tables, "embeddings"))
