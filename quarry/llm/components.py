@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,17 @@ def smallest_neighbour(links: DataFrame) -> DataFrame:
     return links.join(smallest, "a")
 
 
+def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of one partition by as few that connect the same nodes."""
+    parts = [np.column_stack([b.column(0).to_numpy(), b.column(1).to_numpy()]) for b in batches]
+    if parts:
+        nodes, ends = np.unique(np.concatenate(parts), return_inverse=True)
+        ends = ends.reshape(-1, 2)
+        root = forest(ends[:, 0], ends[:, 1], len(nodes))
+        child = np.flatnonzero(root != np.arange(len(root)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[child]), pa.array(nodes[root[child]])], names=["a", "b"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """Map every node in ``links`` (integers ``a`` and ``b``) to the smallest node reachable from it.
 
@@ -25,7 +39,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     single = links.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = links.where("a <> b").select("a", "b").mapInArrow(contract, "a long, b long").checkpoint()
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -33,7 +47,7 @@ def components(links: DataFrame) -> DataFrame:
             break
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = smallest_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = smallest_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         hung = smallest_neighbour(large)
         small = hung.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(hung.select("a", F.col("m").alias("b")))
         links = small.distinct().checkpoint()

@@ -143,9 +143,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``n_shingles`` and ``component_id``, the smallest identifier of the group.
 
     ``doc_id`` must be an integer column.  NULL, empty and blank texts have no
-    shingles and are linked with nothing.  Repeated rows get equal results.  A NULL
-    identifier counts as larger than all others, and is the ``component_id`` only
-    of a group without any identifier.  Other columns are ignored.
+    shingles and are linked with nothing.  Repeated rows get equal results.  A row
+    without an identifier gets the ``component_id`` of documents with the same set,
+    or NULL, and links no others.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     docs, slots, shards = P.keyed(docs.select(doc_id, text), doc_id, text)
@@ -177,11 +177,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .checkpoint()
     )
     sets = (
-        described.where("members IS NOT NULL")
+        described.where(f"members IS NOT NULL AND doc_id < {NOBODY}")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "group_key", "tokens", "members")))
+        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "group_key", "tokens")))
     ).checkpoint()
-    links = verified_links(sets, percent).checkpoint()
+    links = verified_links(sets, described, percent).checkpoint()
     found = components(links).withColumnRenamed("component", "linked")
     classes = sets.select("set_key", "node").join(found, "node", "left").select("set_key", F.coalesce("linked", "node").alias("linked"))
     return described.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").select(
@@ -191,8 +191,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def verified_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar ``sets``."""
+def verified_links(sets: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar ``sets``; only sets that meet others are fetched from ``described``."""
     groups = sets.groupBy("group_key").agg(F.min("node").alias("leader"), F.first("tokens").alias("tokens"))
     postings = groups.select("leader", F.explode("tokens").alias("token"))
     hubs = postings.groupBy("token").agg(F.min("leader").alias("b"), F.count("*").alias("n")).where("n > 1")
@@ -202,11 +202,12 @@ def verified_links(sets: DataFrame, percent: int) -> DataFrame:
     size_class = F.floor(F.log(F.col("n_shingles")) / F.lit(width))
     leaders = groups.select("group_key", "leader").join(clusters.withColumnRenamed("node", "leader"), "leader", "left")
     placed = sets.join(leaders, "group_key").select(
-        "node", "members", F.coalesce("component", "leader").alias("cluster"), F.explode(F.array(size_class, size_class - 1)).alias("band")
+        "node", "set_key", F.coalesce("component", "leader").alias("cluster"), F.explode(F.array(size_class, size_class - 1)).alias("band")
     )
     blocks = placed.groupBy("cluster", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     own = placed.join(blocks, ["cluster", "band"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    pairs = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    members = described.where("members IS NOT NULL").select(F.col("doc_id").alias("node"), "set_key", "members")
+    pairs = own.join(members, ["node", "set_key"]).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return (
         pairs.select("cluster", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "members")
         .groupBy("cluster", "band", "low", "high")
