@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, embeddings, language, near_duplicates, packing, quality, repeats
+from quarry.llm import decontaminate, embeddings, language, licenses, near_duplicates, packing, quality, repeats
+from quarry.llm import training_order as shards
+from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
 
@@ -69,3 +71,15 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more, and the one of each group to keep."""
     return embeddings.near_duplicates(read_table(spark, tables, "embeddings"))
+
+
+def training_order(spark: SparkSession, tables: str, tokenizer: str | None = None, path: str | None = None) -> DataFrame:
+    """Write every document's tokens as shards in shuffled order, by default under the work folder."""
+    docs = read_table(spark, tables, "documents")
+    return shards.write_shards(docs, path or work_dir(spark, "shards"), tokenizer or default_tokenizer())
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences that each document states."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs).select("doc_id", "license_sentences", "licenses")
