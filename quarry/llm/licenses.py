@@ -3,7 +3,8 @@
 A text is cut into normalised sentences.  Known licence sentences become small
 numbers, and the numbers that a text holds, in order, are matched against rules:
 a licence is recognised where all sentences of its rule follow each other,
-whatever unknown sentences stand between them.
+whatever unknown sentences stand between them.  A line may end a sentence or not, so
+texts are cut both ways.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ RULES = [
 _END = r"[.!?;:]+(?=\s|$)|\n\s*\n"
 
 
-def sentences(text: Column) -> Column:
-    """Sentences of a text as lower-case ASCII words with single spaces."""
-    marked = F.regexp_replace(F.lower(text), _END, "\u0001")
+def sentences(text: Column, end: str) -> Column:
+    """Sentences of a text, which ``end`` separates, as lower-case ASCII words with single spaces."""
+    marked = F.regexp_replace(F.lower(text), end, "\u0001")
     plain = F.regexp_replace(F.regexp_replace(marked, r"[^a-z0-9\x01]+", " "), r" ?\x01[\x01 ]*", "\u0001")
     return F.split(F.trim(plain), "\u0001")
 
@@ -56,9 +57,15 @@ def find_licenses(docs: DataFrame, text: str = "text", rules: list[tuple[str, st
     known = {s: n for n, s in enumerate(dict.fromkeys(s for _, body in rules for s in normalised(body)))}
     numbers = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     own = F.array(*map(F.lit, known))
-    found = F.transform(F.filter("_sentences", lambda s: F.array_contains(own, s)), lambda s: F.element_at(numbers, s))
-    docs = docs.withColumn("_sentences", sentences(F.col(text)))
-    docs = docs.withColumn("license_sentences", F.when(F.arrays_overlap("_sentences", own), found).otherwise(F.array().cast("array<int>")))
-    row = F.concat(F.lit(","), F.array_join("license_sentences", ","), F.lit(","))
+    cuts = ("license_sentences", _END), ("_by_line", _END + r"|\n")
+    for name, end in cuts:
+        docs = docs.withColumn("_sentences", sentences(F.col(text), end))
+        found = F.transform(F.filter("_sentences", lambda s: F.array_contains(own, s)), lambda s: F.element_at(numbers, s))
+        docs = docs.withColumn(name, F.when(F.arrays_overlap("_sentences", own), found).otherwise(F.array().cast("array<int>")))
+    row = F.concat(*(F.concat(F.lit(",;,"), F.array_join(name, ",")) for name, _ in cuts), F.lit(","))
+    docs = docs.withColumn("_row", row).withColumn(
+        "license_sentences", F.when(F.size("_by_line") > F.size("license_sentences"), F.col("_by_line")).otherwise(F.col("license_sentences"))
+    )
+    row = F.col("_row")
     matches = [F.when(row.contains("," + ",".join(str(known[s]) for s in normalised(body)) + ","), F.lit(name)) for name, body in rules]
-    return docs.withColumn("licenses", F.array_sort(F.array_distinct(F.array_compact(F.array(*matches))))).drop("_sentences")
+    return docs.withColumn("licenses", F.array_sort(F.array_distinct(F.array_compact(F.array(*matches))))).drop("_sentences", "_by_line", "_row")
