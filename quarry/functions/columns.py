@@ -1,138 +1,68 @@
-"""Column combinators: build one expression from a list of names or pairs.
+"""Expressions over a whole list of prefixes, pairs or columns, and small value cleaners.
 
-Cleaning code often repeats one pattern over many columns ("blank out
-non-positive values in these five columns", "map these codes to names").
-These helpers turn a list into Columns and fold them with a merge function,
-so the whole list becomes one expression in one projection.
-
-A *pair* is ``(source column, output name)`` for the per-column cleaners and
-``(match value, output value)`` for value encoding.
+Each function takes the list and returns one finished Column, so a cleaning rule
+stays a single expression in a single projection, however long the list is.
 """
 
 from __future__ import annotations
 
-import functools
-import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Merge = Callable[[Column, Column], Column]
-
-# Inclusive bounds of the sane calendar range used by ``within_dates``.
-DATE_LOWER = "1910-01-01 00:00:00"
+# Inclusive bounds of the sane calendar range.  As text, a bare day sorts before its times.
+DATE_LOWER = "1910-01-01"
 DATE_UPPER = "2200-01-01 00:00:00"
 
 
-def _require(items: Sequence, what: str) -> None:
-    if len(items) == 0:
-        raise ValueError(f"{what} needs at least one element")
-
-
-def fold_names(names: Iterable[str], to_column: Callable[[str], Column], merge: Merge) -> Column:
-    """Map every name to a Column and merge them left to right."""
-    items = list(names)
-    _require(items, "fold_names")
-    return functools.reduce(merge, map(to_column, items))
-
-
-def fold_pairs(
-    pairs: Iterable[tuple[Any, Any]], to_column: Callable[[tuple[Any, Any]], Column], merge: Merge
-) -> Column:
-    """Map every pair to a Column and merge them left to right."""
-    items = list(pairs)
-    _require(items, "fold_pairs")
-    return functools.reduce(merge, map(to_column, items))
-
-
-def map_pairs(pairs: Iterable[tuple[str, str]], to_column: Callable[[tuple[str, str]], Column]) -> list[Column]:
-    """One Column per pair, in list order (for a single ``select``)."""
-    return [to_column(p) for p in pairs]
-
-
-def column(name: str) -> Column:
-    """The column called ``name``."""
-    return F.col(name)
-
-
-def not_starts_with(column_name: str) -> Callable[[str], Column]:
-    """``prefix -> Column``: true when the value does not start with ``prefix``.
-
-    The comparison is exact (case and spaces matter); a NULL value gives NULL.
-    """
-    return lambda prefix: ~F.col(column_name).startswith(F.lit(prefix))
-
+def starts_with_any(column: str, prefixes: Sequence[str]) -> Column:
+    """True when the value starts with any of the prefixes exactly; NULL for a NULL value."""
+    if not prefixes:
+        raise ValueError("at least one prefix is needed")
+    found = F.col(column).startswith(prefixes[0])
+    for prefix in prefixes[1:]:
+        found = found | F.col(column).startswith(prefix)
+    return found
 
-def starts_with(column_name: str) -> Callable[[str], Column]:
-    """``prefix -> Column``: true when the value starts with ``prefix`` exactly."""
-    return lambda prefix: F.col(column_name).startswith(F.lit(prefix))
 
+def encode(column: str, pairs: Sequence[tuple[Any, Any]]) -> Column:
+    """The second element of the first pair whose first element equals the value, else NULL."""
+    if not pairs:
+        raise ValueError("at least one pair is needed")
+    cases = F
+    for key, value in pairs:
+        cases = cases.when(F.col(column) == F.lit(key), F.lit(value))
+    return cases
 
-def value_encoding(column_name: str) -> Callable[[tuple[Any, Any]], Column]:
-    """``(key, value) -> Column``: ``value`` where the column equals ``key``, else NULL."""
-    return lambda pair: F.when(F.col(column_name) == F.lit(pair[0]), F.lit(pair[1]))
 
+def select_as(pairs: Sequence[tuple[str, str]]) -> list[Column]:
+    """Columns for one ``select``: each source column under its new name, in order."""
+    return [F.col(source).alias(name) for source, name in pairs]
 
-all_of: Merge = operator.and_
-any_of: Merge = operator.or_
-plus: Merge = operator.add
 
+def row_sum(columns: Sequence[str]) -> Column:
+    """Row-wise sum in the columns' own type; any NULL term makes the sum NULL."""
+    if not columns:
+        raise ValueError("at least one column is needed")
+    return F.expr(" + ".join("`" + name.replace("`", "``") + "`" for name in columns))
 
-def otherwise(x: Column, y: Column) -> Column:
-    """Use ``y`` where the ``when`` in ``x`` does not match."""
-    return x.otherwise(y)
 
+def positive_only(column: str) -> Column:
+    """Values above 0 and NaN stay; 0, negatives and NULL become NULL."""
+    return F.when(F.col(column) > 0, F.col(column))
 
-def first_match(column_name: str, pairs: Iterable[tuple[Any, Any]]) -> Column:
-    """A flat first-match CASE over any number of ``(key, value)`` pairs.
 
-    ``CASE WHEN c = k1 THEN v1 WHEN c = k2 THEN v2 ... END``: the value of the
-    first pair whose key equals the column, else NULL.
-    """
-    items = list(pairs)
-    _require(items, "first_match")
-    c = F.col(column_name)
-    expr = F.when(c == F.lit(items[0][0]), F.lit(items[0][1]))
-    for key, value in items[1:]:
-        expr = expr.when(c == F.lit(key), F.lit(value))
-    return expr
+def is_present(column: str) -> Column:
+    """1 for any value, also an empty string or NaN, and 0 for NULL."""
+    return F.col(column).isNotNull().cast("int")
 
 
-def keep_positive(pair: tuple[str, str]) -> Column:
-    """Values above 0 stay; 0, negatives and NULL become NULL; NaN stays NaN.
+def within_dates(column: str, lower: str = DATE_LOWER, upper: str = DATE_UPPER) -> Column:
+    """Values in ``[lower, upper]``, both inclusive, else NULL; the type stays.
 
-    This blanks out non-positive values; it never takes absolute values.
+    Works on dates, timestamps (with or without zone) and ISO strings, which
+    compare as text and are never parsed or reformatted.
     """
-    src, alias = pair
-    c = F.col(src)
-    return F.when(c > 0, c).alias(alias)
-
-
-def presence_flag(pair: tuple[str, str]) -> Column:
-    """0 when the value is NULL, 1 otherwise (empty strings and NaN count as present)."""
-    src, alias = pair
-    return F.when(F.col(src).isNull(), F.lit(0)).otherwise(F.lit(1)).alias(alias)
-
-
-def rename(pair: tuple[str, str]) -> Column:
-    """The source column under the output name, values and type unchanged."""
-    src, alias = pair
-    return F.col(src).alias(alias)
-
-
-def within_dates(pair: tuple[str, str], lower: str = DATE_LOWER, upper: str = DATE_UPPER) -> Column:
-    """Keep values in ``[lower, upper]`` (both inclusive), else NULL; type unchanged.
-
-    Works on dates, timestamps (with or without zone) and ISO strings; strings
-    compare lexically.  Values are filtered, never parsed or reformatted.
-    """
-    src, alias = pair
-    c = F.col(src)
-    return F.when(c.between(F.lit(lower), F.lit(upper)), c).alias(alias)
-
-
-def row_sum(columns: Sequence[str], cast: str = "long") -> Column:
-    """Row-wise sum of the listed columns; any NULL term makes the sum NULL."""
-    return fold_names(columns, lambda n: F.col(n).cast(cast), plus)
+    return F.when(F.col(column).between(F.lit(lower), F.lit(upper)), F.col(column))

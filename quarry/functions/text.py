@@ -31,7 +31,8 @@ def letter_runs(line: Column | str) -> Column:
 def apostrophe_free_words(line: Column | str) -> Column:
     """Runs of a-z after Unicode lower-casing and deleting ASCII apostrophes."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(F.replace(F.lower(c), F.lit("'"), F.lit("")), F.lit("[a-z]+"), 0)
+    lower = F.collate(F.lower(F.collate(c, "UNICODE")), "UTF8_BINARY")  # whatever the JVM's locale
+    return F.regexp_extract_all(F.replace(lower, F.lit("'"), F.lit("")), F.lit("[a-z]+"), 0)
 
 
 def raw_tokens(line: Column | str) -> Column:

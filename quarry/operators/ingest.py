@@ -1,25 +1,22 @@
 """Ingest checks and upserts for the ratings table.
 
 ``check_ratings`` labels every raw row with the first check it fails, and
-``write_checked`` stores good and bad rows in one pass: one scan of the input
+``write_outcomes`` stores good and bad rows in one pass: one scan of the input
 and one write, partitioned by outcome, instead of scanning once per output.
 
 ``latest_ratings`` reduces rows to one per (user, movie) - the latest
 ``rated_at`` with NULL earliest, ties to the higher rating with NULL lowest.
 It is idempotent: merging the same rows again changes nothing.
-``merge_latest`` applies that reduction to a stored table in place, rewriting
-only the shards the updates touch.
+``merge_latest`` therefore only appends reduced updates to a stored table, and the
+table is reduced again when it is read.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.columns import DATE_LOWER, DATE_UPPER
-from quarry.session import checkpoint_root
 
 # Valid ratings: half steps from 0.5 to 5.0.
 RATING_SCALE = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
@@ -30,6 +27,8 @@ REASONS = ("null_field", "bad_rating", "unknown_movie", "bad_time")
 VALID_DIR = "status=valid"
 QUARANTINE_DIR = "status=quarantine"
 
+LATEST_SCHEMA = "user_id long, movie_id long, rating double, rated_at timestamp_ntz"
+
 
 def check_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """All rows with ``reason``: the first failing check, NULL when all pass.
@@ -48,12 +47,17 @@ def check_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select("user_id", "movie_id", "rating", "rated_at", reason.alias("reason"))
 
 
-def write_checked(checked: DataFrame, root: str, mode: str = "errorifexists") -> tuple[str, str]:
-    """Write valid rows to ``root/status=valid`` and the rest, with reason, to
-    ``root/status=quarantine`` in a single job.  Returns both folder paths."""
-    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    checked.withColumn("status", status).write.mode(mode).partitionBy("status").parquet(root)
-    return f"{root}/{VALID_DIR}", f"{root}/{QUARANTINE_DIR}"
+def write_outcomes(checked: DataFrame, valid: F.Column, root: str) -> DataFrame:
+    """Store rows under ``root/status=valid`` or ``root/status=quarantine``; return them as stored.
+
+    One job writes both.  Both folders hold a table afterwards, also where no row
+    is valid, or none is not.
+    """
+    status = F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(root)
+    for folder in (VALID_DIR, QUARANTINE_DIR):
+        checked.sparkSession.createDataFrame([], checked.schema).write.mode("append").parquet(f"{root}/{folder}")
+    return checked.sparkSession.read.schema(checked.schema).parquet(f"{root}/{VALID_DIR}", f"{root}/{QUARANTINE_DIR}")
 
 
 def reason_counts(checked: DataFrame) -> DataFrame:
@@ -87,57 +91,25 @@ def latest_ratings(rows: DataFrame) -> DataFrame:
     return latest.select("user_id", "movie_id", rating.alias("rating"), "rated_at")
 
 
-def shard_of(shards: int) -> F.Column:
-    """Table shard of a row, from its user id."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(shards)).cast("int")
-
+def merge_latest(updates: DataFrame, path: str) -> None:
+    """Merge ``updates`` into the latest-ratings table at ``path``, which is created if missing.
 
-def _by_shard(latest: DataFrame, shards: int) -> DataFrame:
-    """Rows of one shard in one task, so each shard is written as one file.
-
-    After the reduction a user has at most one row per movie, so even the
-    heaviest rater adds at most a catalog's worth of rows to its shard; size
-    ``shards`` so that a shard is a comfortable task.
+    Only the reduced updates are written, as new files beside the stored ones, so a
+    merge costs its own size.  Nothing stored is ever changed: a merge that is
+    cut off, and one that runs again, leave rows that ``read_latest_table`` reduces
+    to the same result.
     """
-    return latest.withColumn("shard", shard_of(shards)).repartition(shards, "shard")
-
-
-def create_latest_table(rows: DataFrame, path: str, shards: int = 64) -> None:
-    """Store the reduction of ``rows`` as a table sharded by user."""
-    _by_shard(latest_ratings(rows), shards).write.mode("errorifexists").partitionBy("shard").parquet(path)
+    latest_ratings(updates).write.mode("append").parquet(path)
 
 
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored latest ratings, without the shard column."""
-    return spark.read.parquet(path).select("user_id", "movie_id", "rating", "rated_at")
+    """The latest rating per user and movie of everything merged into ``path``."""
+    return latest_ratings(spark.read.schema(LATEST_SCHEMA).parquet(path))
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, path: str, shards: int = 64) -> None:
-    """Merge ``updates`` into the table at ``path`` in place.
+def compact_latest(spark: SparkSession, path: str, compacted: str) -> None:
+    """Write the table at ``path`` to the new folder ``compacted`` with one row per user and movie.
 
-    The reduced updates are kept in memory (spilling to disk) while they are
-    used twice: to find the shards they touch and to merge.  Only those
-    shards are read and rewritten (dynamic partition overwrite).  The merged
-    shards are checkpointed to the session's reliable checkpoint folder
-    first, which cuts the read-from-self lineage before the same folders are
-    overwritten.  Re-running a merge with the same updates leaves the table
-    unchanged.
+    Let readers and merges use the new folder from then on.
     """
-    try:
-        stored_all = spark.read.parquet(path)
-    except AnalysisException:
-        create_latest_table(updates, path, shards)
-        return
-    reduced = latest_ratings(updates).withColumn("shard", shard_of(shards)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = sorted(r[0] for r in reduced.select("shard").distinct().collect())
-        if not touched:
-            return
-        stored = stored_all.where(F.col("shard").isin(touched))
-        both = stored.select("user_id", "movie_id", "rating", "rated_at").unionByName(reduced.drop("shard"))
-        merged = _by_shard(latest_ratings(both), shards)
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-    finally:
-        reduced.unpersist()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path)
+    read_latest_table(spark, path).write.mode("errorifexists").parquet(compacted)

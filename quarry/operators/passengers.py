@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from quarry.functions.columns import first_match, keep_positive, map_pairs, presence_flag, rename, row_sum
+from quarry.functions.columns import encode, is_present, positive_only, row_sum, select_as
 
 # Columns of a passenger roster, in table order.
 ROSTER_COLUMNS = (
@@ -113,24 +114,37 @@ def with_source(df: DataFrame, source: str) -> DataFrame:
 
 def renamed(df: DataFrame, pairs: Sequence[tuple[str, str]] = CLASSIC_HEADER) -> DataFrame:
     """Select and rename through ``(source, alias)`` pairs, in pair order."""
-    return df.select(*map_pairs(pairs, rename))
+    return df.select(*select_as(pairs))
 
 
 def port_names(df: DataFrame, pairs: Sequence[tuple[str, str]] = PORT_NAMES, column: str = "embarked") -> DataFrame:
     """``passenger_id, embarked, port``: name of the first pair whose code matches exactly."""
-    return df.select("passenger_id", column, first_match(column, pairs).alias("port"))
+    return df.select("passenger_id", column, encode(column, pairs).alias("port"))
 
 
 def fare_keep_positive(df: DataFrame, column: str = "fare") -> DataFrame:
     """``passenger_id, fare_pos``: fares above 0, others NULL (NaN kept)."""
-    return df.select("passenger_id", keep_positive((column, "fare_pos")))
+    return df.select("passenger_id", positive_only(column).alias("fare_pos"))
 
 
 def cabin_presence(df: DataFrame, column: str = "cabin") -> DataFrame:
     """``passenger_id, has_cabin``: 0 for a NULL cabin, else 1."""
-    return df.select("passenger_id", presence_flag((column, "has_cabin")))
+    return df.select("passenger_id", is_present(column).alias("has_cabin"))
 
 
 def family_size(df: DataFrame, columns: Sequence[str] = ("sibsp", "parch")) -> DataFrame:
     """``passenger_id, family``: row-wise sum of the columns, NULL if any is NULL."""
-    return df.select("passenger_id", row_sum(columns).alias("family"))
+    sizes = df.select("passenger_id", row_sum(columns).alias("family"))
+    whole = isinstance(sizes.schema["family"].dataType, IntegralType)
+    return sizes.withColumn("family", F.col("family").cast("long")) if whole else sizes
+
+
+def age_by_title(df: DataFrame) -> DataFrame:
+    """``title, n, mean_age``: passengers and their mean known age per title.
+
+    The title stands between the first comma of the name and the next full stop;
+    names without one share the NULL title.
+    """
+    title = F.trim(F.regexp_extract("name", r"^[^,]*,([^.]*)\.", 1))
+    title = F.when(F.col("name").rlike(r"^[^,]*,[^.]*\."), title)
+    return df.select(title.alias("title"), "age").groupBy("title").agg(F.count(F.lit(1)).alias("n"), F.avg("age").alias("mean_age"))

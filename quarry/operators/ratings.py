@@ -105,6 +105,15 @@ def user_favourites(
     return mine.join(catalog, item, "inner").select(user, item, rating, "title")
 
 
+def favourites_for_users(ratings: DataFrame, movies: DataFrame, users: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """Movies that the users of a list (``user_id``, of any length) rated above ``threshold``, with titles.
+
+    A user listed twice counts once.  Repeated ratings stay; catalog copies count once.
+    """
+    liked = ratings.where(F.col("rating") > F.lit(threshold)).join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return liked.join(movies.select("movie_id", "title").distinct(), "movie_id").select("user_id", "movie_id", "rating", "title")
+
+
 def rating_distribution(ratings: DataFrame, rating: str = "rating") -> DataFrame:
     """Rows per rating value, NULL being one value: ``rating, n``."""
     return ratings.groupBy(rating).agg(F.count(F.lit(1)).alias("n"))
@@ -167,4 +176,4 @@ def movie_rating_median_approx(
 
 def rating_time_sanity(ratings: DataFrame, time_col: str = "rated_at") -> DataFrame:
     """Rating times outside 1910-01-01 .. 2200-01-01 (inclusive) become NULL in ``rated_at_ok``."""
-    return ratings.select("user_id", "movie_id", time_col, within_dates((time_col, f"{time_col}_ok")))
+    return ratings.select("user_id", "movie_id", time_col, within_dates(time_col).alias(f"{time_col}_ok"))

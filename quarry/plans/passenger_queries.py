@@ -108,6 +108,11 @@ def survival_cross_validate(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(classify.grid_results(cv), "reg_param double, mean_auc double, chosen boolean")
 
 
+def passenger_age_by_title(spark: SparkSession, tables: str) -> DataFrame:
+    """Passengers and mean age per title (Mr, Mrs, Miss, ...), read from their names."""
+    return ops.age_by_title(read_table(spark, tables, "passengers"))
+
+
 def survival_batch_score(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted survival of every manifest row with the tuned, refitted classifier."""
     train = _passengers(spark, tables)
@@ -188,3 +193,10 @@ SELECT c.n_pos, c.n_neg,
             ELSE (SELECT sum(p * (below + 0.5 * n)) FROM s) / (c.n_pos * c.n_neg) END AS auc
 FROM c
 """
+
+PASSENGER_AGE_BY_TITLE_SQL = """
+SELECT title, count(*) AS n, avg(age) AS mean_age
+FROM (SELECT age, CASE WHEN regexp_matches(name, '^[^,]*,[^.]*[.]')
+                       THEN trim(regexp_extract(name, '^[^,]*,([^.]*)[.]', 1)) END AS title FROM passengers)
+GROUP BY title
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import purchases as ops
+from quarry.operators.ingest import write_outcomes
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
@@ -22,13 +23,7 @@ def purchase_price_validate(spark: SparkSession, tables: str, output: str | None
     """
     checked = ops.validate_prices(_purchases(spark, tables))
     root = output or work_dir(spark, "purchase-prices")
-    checked.withColumn("status", F.when(F.col("valid"), "valid").otherwise("quarantine")).write.mode(
-        "errorifexists"
-    ).partitionBy("status").parquet(root)
-    cols = ["trans_id", "user_id", "product", "price", "amount", "valid"]
-    good = spark.read.parquet(f"{root}/status=valid").select(*cols)
-    bad = spark.read.parquet(f"{root}/status=quarantine").select(*cols)
-    return good.unionByName(bad)
+    return write_outcomes(checked.select("trans_id", "user_id", "product", "price", "amount", "valid"), F.col("valid"), root)
 
 
 def product_price_stats(spark: SparkSession, tables: str) -> DataFrame:

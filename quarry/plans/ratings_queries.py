@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import any_of, all_of, fold_names, not_starts_with, starts_with
+from quarry.functions.columns import starts_with_any
 from quarry.operators import ingest, ratings as ops, splits
 from quarry.session import work_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import distributed_values, read_table
 
 # Title prefixes used by the prefix filters.
 TITLE_PREFIXES = ("The ", "A ")
@@ -52,6 +52,14 @@ def user_favourites(spark: SparkSession, tables: str, user_id: int = 4169, thres
     return ops.user_favourites(_ratings(spark, tables), _movies(spark, tables), user_id, threshold)
 
 
+def favourites_for_users(
+    spark: SparkSession, tables: str, user_ids=(7, 100, 101, 4169), threshold: float = 4.0
+) -> DataFrame:
+    """Movies that the listed users rated above a threshold, with titles."""
+    users = distributed_values(spark, [(user,) for user in user_ids], "user_id long")
+    return ops.favourites_for_users(_ratings(spark, tables), _movies(spark, tables), users, threshold)
+
+
 def rating_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per rating value, to spot off-scale and missing values."""
     return ops.rating_distribution(_ratings(spark, tables))
@@ -89,14 +97,12 @@ def rating_time_sanity(spark: SparkSession, tables: str) -> DataFrame:
 
 def title_prefix_exclusion(spark: SparkSession, tables: str, prefixes=TITLE_PREFIXES) -> DataFrame:
     """Movies whose title starts with none of the prefixes (NULL titles dropped)."""
-    keep = fold_names(prefixes, not_starts_with("title"), all_of)
-    return _movies(spark, tables).where(keep).select("movie_id", "title")
+    return _movies(spark, tables).where(~starts_with_any("title", prefixes)).select("movie_id", "title")
 
 
 def title_prefix_match_any(spark: SparkSession, tables: str, prefixes=TITLE_PREFIXES) -> DataFrame:
     """Movies whose title starts with at least one of the prefixes."""
-    keep = fold_names(prefixes, starts_with("title"), any_of)
-    return _movies(spark, tables).where(keep).select("movie_id", "title")
+    return _movies(spark, tables).where(starts_with_any("title", prefixes)).select("movie_id", "title")
 
 
 def ratings_ingest_validate(
@@ -112,11 +118,7 @@ def ratings_ingest_validate(
     """
     checked = ingest.check_ratings(_ratings(spark, tables), _movies(spark, tables))
     root = output or work_dir(spark, "ratings-ingest")
-    valid_path, quarantine_path = ingest.write_checked(checked, root)
-    cols = ["user_id", "movie_id", "rating", "rated_at", "reason"]
-    valid = spark.read.parquet(valid_path).withColumn("reason", F.lit(None).cast("string")).select(*cols)
-    bad = spark.read.parquet(quarantine_path).select(*cols)
-    stored = valid.unionByName(bad)
+    stored = ingest.write_outcomes(checked, F.col("reason").isNull(), root)
     counts = {r["reason"]: r["n"] for r in ingest.reason_counts(stored).collect()}
     order = [None, *ingest.REASONS]
     (report or print)("rows per reason: " + ", ".join(f"{k or 'valid'}={counts.get(k, 0)}" for k in order))
@@ -211,3 +213,9 @@ SELECT user_id, movie_id, rating, rated_at,
   END AS reason
 FROM ratings
 """
+
+FAVOURITES_FOR_USERS_SQL = """
+SELECT r.user_id, r.movie_id, r.rating, m.title
+FROM ratings r JOIN (SELECT DISTINCT movie_id, title FROM movies) m USING (movie_id)
+WHERE r.rating > 4 AND r.user_id IN (7, 100, 101, 4169)
+"""

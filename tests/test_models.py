@@ -147,3 +147,21 @@ def test_top_movies_match_brute_force_scores(spark, als_model):
         got = [r.movie_id for r in top.where(f"user_id = {u}").orderBy("rank").collect()]
         assert len(set(got)) == 10
         assert all(score[m] >= tenth - 1e-4 for m in got)
+
+
+def test_ties_at_the_cut_go_to_the_smallest_ids(spark):
+    class Tied:
+        """Thirty made-up movies with equal scores, listed from the largest identifier down."""
+
+        userFactors = spark.range(2)
+        itemFactors = spark.range(30)
+
+        def recommendForUserSubset(self, users, n):
+            movies = ", ".join(f"named_struct('movie_id', {1029 - i}, 'rating', float(2))" for i in range(min(n, 30)))
+            return users.selectExpr("int(user_id) AS user_id", f"array({movies}) AS recommendations")
+
+        def recommendForAllUsers(self, n):
+            return self.recommendForUserSubset(spark.range(2).withColumnRenamed("id", "user_id"), n)
+
+    top = recommend.top_movies_per_user(Tied(), 4).orderBy("user_id", "rank").collect()
+    assert [(r.user_id, r.rank, r.movie_id) for r in top] == [(u, i + 1, 1000 + i) for u in range(2) for i in range(4)]

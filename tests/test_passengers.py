@@ -17,6 +17,7 @@ ORACLE = [
     ("passenger_age_impute", pq.passenger_age_impute, pq.PASSENGER_AGE_IMPUTE_SQL),
     ("passenger_embarked_impute", pq.passenger_embarked_impute, pq.PASSENGER_EMBARKED_IMPUTE_SQL),
     ("passenger_clean", pq.passenger_clean, pq.PASSENGER_CLEAN_SQL),
+    ("passenger_age_by_title", pq.passenger_age_by_title, pq.PASSENGER_AGE_BY_TITLE_SQL),
     ("survival_auc_by_fare", pq.survival_auc_by_fare, pq.SURVIVAL_AUC_BY_FARE_SQL),
 ]
 

@@ -20,6 +20,7 @@ ORACLE = [
     ("rating_time_sanity", rq.rating_time_sanity, rq.RATING_TIME_SANITY_SQL),
     ("title_prefix_exclusion", rq.title_prefix_exclusion, rq.TITLE_PREFIX_EXCLUSION_SQL),
     ("title_prefix_match_any", rq.title_prefix_match_any, rq.TITLE_PREFIX_MATCH_ANY_SQL),
+    ("favourites_for_users", rq.favourites_for_users, rq.FAVOURITES_FOR_USERS_SQL),
     ("ratings_ingest_validate", rq.ratings_ingest_validate, rq.RATINGS_INGEST_VALIDATE_SQL),
 ]
 

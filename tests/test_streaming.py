@@ -1,4 +1,6 @@
 import os
+
+import pytest
 import uuid
 
 from quarry.operators import ingest
@@ -52,10 +54,10 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
     table = os.path.join(scratch, "t")
     first = spark.createDataFrame([(1, 10, 3.0, t2), (1, 20, 1.0, None)], st.RATINGS_SCHEMA)
-    ingest.merge_latest(spark, first, table)
+    ingest.merge_latest(first, table)
     late = spark.createDataFrame([(1, 10, 5.0, t1), (1, 20, 2.0, None), (1, 20, None, None), (2, None, 4.0, t1)], st.RATINGS_SCHEMA)
-    ingest.merge_latest(spark, late, table)
-    ingest.merge_latest(spark, late, table)
+    ingest.merge_latest(late, table)
+    ingest.merge_latest(late, table)
     got = sorted(tuple(r) for r in ingest.read_latest_table(spark, table).collect())
     assert got == [(1, 10, 3.0, t2), (1, 20, 2.0, None)]
 
@@ -75,19 +77,30 @@ def test_purchase_streams(spark, scratch):
     assert sorted(tuple(r) for r in latest_per_key(spark, b_log, ["user_id"]).collect()) == [(1, 2), (2, 2)]
 
 
-def test_merge_rewrites_only_touched_shards(spark, scratch):
+def test_merge_adds_its_own_size_and_survives_an_empty_start(spark, scratch):
     import datetime as dt
 
-    table = os.path.join(scratch, "t")
+    table, compacted = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    ingest.merge_latest(spark.createDataFrame([(1, None, 3.0, None)], st.RATINGS_SCHEMA), table)
+    assert ingest.read_latest_table(spark, table).count() == 0
     rows = [(u, 1, 3.0, dt.datetime(2020, 1, 1)) for u in range(1, 200)]
-    ingest.create_latest_table(spark.createDataFrame(rows, st.RATINGS_SCHEMA), table)
-    shards = sorted(d for d in os.listdir(table) if d.startswith("shard="))
-    files = {d: sorted(os.listdir(os.path.join(table, d))) for d in shards}
-    ingest.merge_latest(spark, spark.createDataFrame([(5, 1, 4.0, dt.datetime(2021, 1, 1))], st.RATINGS_SCHEMA), table)
-    after = ingest.read_latest_table(spark, table)
-    assert after.count() == 199 and after.where("user_id = 5").first().rating == 4.0
-    changed = [d for d in shards if sorted(os.listdir(os.path.join(table, d))) != files[d]]
-    assert len(changed) == 1
+    ingest.merge_latest(spark.createDataFrame(rows, st.RATINGS_SCHEMA), table)
+    before = spark.read.parquet(table).count()
+    ingest.merge_latest(spark.createDataFrame([(5, 1, 4.0, dt.datetime(2021, 1, 1))], st.RATINGS_SCHEMA), table)
+    assert spark.read.parquet(table).count() == before + 1
+    ingest.compact_latest(spark, table, compacted)
+    for after in (ingest.read_latest_table(spark, table), ingest.read_latest_table(spark, compacted), spark.read.parquet(compacted)):
+        assert after.count() == 199 and after.where("user_id = 5").first().rating == 4.0
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a")], [(1, None)], [(1, "a"), (2, None)]])
+def test_both_outcome_tables_always_exist(spark, scratch, rows):
+    from pyspark.sql import functions as F
+
+    got = ingest.write_outcomes(spark.createDataFrame(rows, "id long, reason string"), F.col("reason").isNull(), f"{scratch}/o")
+    assert sorted(map(tuple, got.collect())) == rows
+    assert spark.read.parquet(f"{scratch}/o/status=valid").count() == sum(r is None for _, r in rows)
+    assert spark.read.parquet(f"{scratch}/o/status=quarantine").count() == sum(r is not None for _, r in rows)
 
 
 def test_timed_trigger_runs_until_stopped(spark, scratch):

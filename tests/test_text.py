@@ -79,3 +79,20 @@ def test_distinct_words_estimate(spark):
     r = wc.distinct_words_approx(df).first()
     exact = wc.word_counts(df).count()
     assert r.n_words == 600 and abs(r.distinct_words - exact) <= 0.02 * exact
+
+
+def test_apostrophe_words_do_not_depend_on_the_locale():
+    import os
+    import subprocess
+    import sys
+
+    code = """
+from pyspark.sql import SparkSession
+from quarry.functions.text import apostrophe_free_words
+s = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+     .config("spark.driver.extraJavaOptions", "-Duser.language=tr -Duser.country=TR").getOrCreate())
+print("WORDS", *s.createDataFrame([("INDIGO caf\u00e9",)], "v string").select(apostrophe_free_words("v")).first()[0])
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    ran = subprocess.run([sys.executable, "-c", code], cwd=root, env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True)
+    assert "WORDS indigo caf" in ran.stdout, ran.stderr[-2000:]
