@@ -144,9 +144,10 @@ def test_embedding_links_equal_brute_force(spark):
     assert [tuple(r) for r in got] == [(i, n, c, i == c) for i, n, c in expected]
 
 
-def test_components_of_a_chain_and_a_ring(spark):
+@pytest.mark.parametrize("links_per_task", [9, 1000])
+def test_components_of_a_chain_and_a_ring(spark, links_per_task):
     links = [(i, i + 1) for i in range(1, 40)] + [(i, 100 + (i + 1) % 9) for i in range(100, 109)] + [(7, 7), (200, 200)]
-    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long"), links_per_task).collect()}
     assert got == {**dict.fromkeys(range(1, 41), 1), **dict.fromkeys(range(100, 109), 100), 200: 200}
 
 
