@@ -177,3 +177,29 @@ def movie_rating_median_approx(
 def rating_time_sanity(ratings: DataFrame, time_col: str = "rated_at") -> DataFrame:
     """Rating times outside 1910-01-01 .. 2200-01-01 (inclusive) become NULL in ``rated_at_ok``."""
     return ratings.select("user_id", "movie_id", time_col, within_dates(time_col).alias(f"{time_col}_ok"))
+
+
+def genre_rating_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre: ``n_movies``, ``n_ratings`` of those movies and their ``mean_rating`` (NULL if none).
+
+    A movie counts fully in each of its genres.  Ratings are summed per movie
+    before the join, so only one row per movie meets the catalog.
+    """
+    per_movie = (
+        ratings.where("movie_id IS NOT NULL AND rating IS NOT NULL")
+        .groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    )
+    genres = F.array_distinct(F.split("genres", r"\|"))
+    return (
+        distinct_catalog(movies)
+        .select("movie_id", F.explode(genres).alias("genre"))
+        .where("genre <> ''")
+        .join(per_movie, "movie_id", "left")
+        .groupBy("genre")
+        .agg(
+            F.count(F.lit(1)).alias("n_movies"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_ratings"),
+            (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        )
+    )

@@ -63,6 +63,27 @@ def top_words(lines: DataFrame, k: int = 20, mode: str = LETTERS, line: str = "l
     return top.select(rank.alias("rank"), "word", "cnt")
 
 
+def file_keywords(lines: DataFrame, k: int = 10, path: str = "path", line: str = "line") -> DataFrame:
+    """The ``k`` words that set each file apart: ``path, rank, word, cnt, n_files, weight``.
+
+    ``weight`` is ``cnt * ln(N / n_files)``, rounded to 6 decimals, where ``n_files``
+    of the ``N`` files with any word hold the word.  Ties go to the smaller word.
+    Each task keeps its best ``k`` words of a file before the final ranking.
+    """
+    counts = word_counts_by_path(lines, path, line)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    files = words(lines, LETTERS, line, keep=(path,)).agg(F.count_distinct(F.struct(path))).scalar()
+    weight = F.round(F.col("cnt") * F.ln(files / F.col("n_files")), 6)
+    rank = F.row_number().over(Window.partitionBy(path).orderBy(F.desc("weight"), F.asc("word"))).cast("int")
+    return (
+        counts.join(spread, "word")
+        .withColumn("weight", weight)
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+        .select(path, "rank", "word", "cnt", "n_files", "weight")
+    )
+
+
 def distinct_words_approx(
     lines: DataFrame, mode: str = LETTERS, line: str = "line", lg_config_k: int = 16
 ) -> DataFrame:

@@ -37,6 +37,11 @@ def movie_rating_report(spark: SparkSession, tables: str) -> DataFrame:
     return ops.movie_rating_report(_ratings(spark, tables), _movies(spark, tables))
 
 
+def genre_rating_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Movies, ratings and mean rating of every genre."""
+    return ops.genre_rating_report(_ratings(spark, tables), _movies(spark, tables))
+
+
 def top_active_users(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` users with the most rating rows."""
     return ops.top_active_users(_ratings(spark, tables), k)
@@ -219,3 +224,11 @@ SELECT r.user_id, r.movie_id, r.rating, m.title
 FROM ratings r JOIN (SELECT DISTINCT movie_id, title FROM movies) m USING (movie_id)
 WHERE r.rating > 4 AND r.user_id IN (7, 100, 101, 4169)
 """
+
+# Movies, ratings and mean rating per genre; a movie counts in each of its genres.
+GENRE_RATING_REPORT_SQL = """
+WITH listed AS (SELECT movie_id, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM (SELECT DISTINCT * FROM movies)),
+     rated AS (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id)
+SELECT genre, count(*) AS n_movies, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_ratings, sum(total) / sum(n) AS mean_rating
+FROM listed LEFT JOIN rated USING (movie_id) WHERE genre <> '' GROUP BY genre
+"""

@@ -30,6 +30,11 @@ def word_counts_by_path(spark: SparkSession, tables: str) -> DataFrame:
     return wc.word_counts_by_path(_lines(spark, tables))
 
 
+def file_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart from the rest."""
+    return wc.file_keywords(_lines(spark, tables), k)
+
+
 def top_words(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent letter-run words, ranked."""
     return wc.top_words(_lines(spark, tables), k)
@@ -83,6 +88,17 @@ FROM (SELECT path, unnest(regexp_extract_all(line, '[A-Za-z]+')) AS w FROM sourc
 GROUP BY path, lower(w)
 """
 
+# Ten words per file with the highest count times log inverse file frequency.
+FILE_KEYWORDS_SQL = """
+WITH counts AS (""" + WORD_COUNTS_BY_PATH_SQL + """),
+     spread AS (SELECT word, count(*) AS n_files FROM counts GROUP BY word),
+     weighted AS (SELECT path, word, cnt, n_files,
+                         round(cnt * ln((SELECT count(DISTINCT path) FROM counts) / n_files), 6) AS weight
+                  FROM counts JOIN spread USING (word))
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY weight DESC, word) AS INTEGER) AS rank, word, cnt, n_files, weight
+FROM weighted QUALIFY rank <= 10
+"""
+
 # Twenty most frequent letter-run words.
 TOP_WORDS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt

@@ -165,3 +165,13 @@ def test_ties_at_the_cut_go_to_the_smallest_ids(spark):
 
     top = recommend.top_movies_per_user(Tied(), 4).orderBy("user_id", "rank").collect()
     assert [(r.user_id, r.rank, r.movie_id) for r in top] == [(u, i + 1, 1000 + i) for u in range(2) for i in range(4)]
+
+
+def test_tuning_chooses_the_lowest_validation_error(spark):
+    ratings = spark.read.parquet(f"{data_dir('sf0.01')}/ratings.parquet")
+    said = []
+    rows = recommend.tune(ratings, recommend.TUNING_GRID[:2], report=said.append).collect()
+    best = min(rows, key=lambda r: r.mae)
+    assert [r.chosen for r in rows] == [r is best for r in rows]
+    assert best.mae < recommend.global_mean_mae(ratings)
+    assert said[0].startswith(f"chosen: rank {best.rank}, regularization {best.reg_param};")

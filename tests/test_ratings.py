@@ -11,6 +11,7 @@ ORACLE = [
     ("ratings_profile", rq.ratings_profile, rq.RATINGS_PROFILE_SQL),
     ("movie_rating_stats", rq.movie_rating_stats, rq.MOVIE_RATING_STATS_SQL),
     ("movie_rating_report", rq.movie_rating_report, rq.MOVIE_RATING_REPORT_SQL),
+    ("genre_rating_report", rq.genre_rating_report, rq.GENRE_RATING_REPORT_SQL),
     ("top_active_users", rq.top_active_users, rq.TOP_ACTIVE_USERS_SQL),
     ("user_activity_counts", rq.user_activity_counts, rq.USER_ACTIVITY_COUNTS_SQL),
     ("user_favourites", rq.user_favourites, rq.USER_FAVOURITES_SQL),

@@ -1,10 +1,14 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.text import apostrophe_free_words, letter_runs, raw_tokens
 from quarry.operators import wordcount as wc
+from quarry.plans import text_queries as tq
+
+from .conftest import data_dir, rows_of, sql_rows
 
 # Made-up lines with the awkward cases: apostrophes, accents, digits inside
 # words, a dotted capital I, tabs, empty and all-space lines.
@@ -96,3 +100,8 @@ print("WORDS", *s.createDataFrame([("INDIGO caf\u00e9",)], "v string").select(ap
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     ran = subprocess.run([sys.executable, "-c", code], cwd=root, env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True)
     assert "WORDS indigo caf" in ran.stdout, ran.stderr[-2000:]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_keywords_match_reference_sql(spark, scale):
+    assert rows_of(tq.file_keywords(spark, data_dir(scale))) == sql_rows(data_dir(scale), tq.FILE_KEYWORDS_SQL)
