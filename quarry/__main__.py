@@ -6,6 +6,7 @@ Run it with ``spark-submit`` on a cluster or plainly in local mode::
     python -m quarry wordcount-apostrophe <input_folder> <output_folder>
     python -m quarry movies-load <movies_csv> <table_folder>
     python -m quarry ratings-explore <ratings_csv> <movies_csv> [--user 4169]
+    python -m quarry recommender <ratings_csv> <movies_csv> <output_folder>
     python -m quarry survival <training_csv> <scoring_csv> <output_folder>
     python -m quarry stream-wordcount <input_folder> <checkpoint> <snapshot> [--seconds 5]
 """
@@ -33,6 +34,10 @@ def parse(argv: list[str]) -> argparse.Namespace:
     s.add_argument("ratings_csv")
     s.add_argument("movies_csv")
     s.add_argument("--user", type=int, default=4169)
+    s = sub.add_parser("recommender")
+    s.add_argument("ratings_csv")
+    s.add_argument("movies_csv")
+    s.add_argument("output")
     s = sub.add_parser("survival")
     s.add_argument("training_csv")
     s.add_argument("scoring_csv")
@@ -62,6 +67,9 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         print(f"{jobs.movies_catalog_load(spark, args.csv, args.table).count()} movies stored in {args.table}")
     elif args.job == "ratings-explore":
         jobs.ratings_explore_job(spark, args.ratings_csv, args.movies_csv, user_id=args.user).profile.show()
+    elif args.job == "recommender":
+        best = jobs.recommender_csv_job(spark, args.ratings_csv, args.movies_csv, args.output)
+        print(f"{best.count()} recommendations written to {args.output}")
     elif args.job == "survival":
         scored = jobs.survival_train_score_job(spark, args.training_csv, args.scoring_csv, args.output)
         print(f"{scored.count()} predictions written to {args.output}")

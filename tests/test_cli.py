@@ -1,9 +1,14 @@
 import os
 
+from pyspark.sql import functions as F
+
 from quarry.__main__ import main, parse
 from quarry.operators import wordcount as wc
+from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.text import read_lines
 
+from .conftest import data_dir
+
 
 def test_parse_jobs():
     assert parse(["wordcount-letters", "in", "out"]).job == "wordcount-letters"
@@ -25,3 +30,19 @@ def test_wordcount_from_the_command_line(spark, scratch, capsys):
     got = sorted(tuple(r.line.split(";")) for r in read_lines(spark, out).collect())
     expected = sorted((w, str(c)) for w, c in wc.word_counts(read_lines(spark, src)).collect())
     assert got == expected and ("the", "3") in got
+
+
+def test_recommender_from_the_command_line(spark, scratch, capsys):
+    ratings, movies = (spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet") for t in ("ratings", "movies"))
+    paths = [os.path.join(scratch, name) for name in ("ratings", "movies", "out")]
+    write_csv(ratings, paths[0], single_file=False)
+    write_csv(movies, paths[1])
+    assert main(["recommender", *paths], spark=spark) == 0
+    said = capsys.readouterr().out
+    assert "training rows" in said and "false positives" in said and "recommendations written" in said
+    best = read_csv(spark, paths[2])
+    assert best.columns == ["user_id", "rank", "movie_id", "title", "prediction"]
+    assert best.join(ratings.where("rating IS NOT NULL"), ["user_id", "movie_id"]).isEmpty()
+    assert best.join(movies, "movie_id", "left_anti").isEmpty()
+    means = ratings.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
+    assert best.join(means, "movie_id").agg(F.avg("mean")).first()[0] > ratings.agg(F.avg("rating")).first()[0]

@@ -55,6 +55,23 @@ def test_factor_table_dot_product_is_prediction(als_model, ratings):
     assert pred == pytest.approx(sum(a * b for a, b in zip(u.features, m.features)), rel=1e-4)
 
 
+@pytest.mark.parametrize("k", [3, 10])
+def test_new_movies_are_the_best_unrated_ones(spark, ratings, als_model, k):
+    catalog = spark.read.parquet(f"{data_dir('sf0.01')}/movies.parquet").where("movie_id % 7 <> 0")
+    rated = recommend.rating_triples(ratings)
+    users = als_model.userFactors.select(F.col("id").alias("user_id"))
+    every = als_model.recommendForAllUsers(als_model.itemFactors.count()).toPandas()
+    listed = {r.movie_id for r in catalog.select("movie_id").distinct().collect()}
+    seen = {(r.user_id, r.movie_id) for r in rated.select("user_id", "movie_id").distinct().collect()}
+    want = set()
+    for user, offers in zip(every.user_id, every.recommendations):
+        open_ = [(-o.rating, o.movie_id) for o in offers if o.movie_id in listed and (user, o.movie_id) not in seen]
+        want |= {(user, n + 1, movie) for n, (_, movie) in enumerate(sorted(open_)[:k])}
+    best = recommend.new_movies_per_user(als_model, rated, catalog, k)
+    assert {(r.user_id, r.rank, r.movie_id) for r in best.collect()} == want
+    assert users.count() == len(every)
+
+
 def test_top_movies_laws(als_model):
     top = recommend.top_movies_per_user(als_model, 10)
     rows = top.collect()
