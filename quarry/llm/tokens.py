@@ -26,22 +26,22 @@ def byte_letters() -> dict[str, int]:
 def encoder(path: str):
     """Load the vocabulary once in a Python worker; ``path`` must exist on every executor.
 
-    The merge ranks are the file's own identifiers.  Texts that spell a special
-    token are encoded as ordinary text.
+    The merge ranks are the file's own identifiers.  Its added tokens, such as
+    ``<|endoftext|>``, keep theirs wherever a text spells them.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     letters = byte_letters()
     ranks = {bytes(letters[c] for c in token): rank for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(path: str, text: str | None, end: int | None = None) -> np.ndarray:
     """Identifiers of a whole text, then ``end`` if given; a NULL text counts as empty."""
-    ids = encoder(path).encode_ordinary(text) if text else []
+    ids = encoder(path).encode(text, allowed_special="all") if text else []
     if end is not None:
         ids.append(end)
     return np.array(ids, dtype="<u4")

@@ -100,9 +100,12 @@ def test_benchmark_hits_equal_brute_force_in_any_number_of_blocks(spark, docs, t
         assert {j for s in row.hit_spans for j in range(s.start, s.end)} == hit
 
 
-def test_every_token_is_packed_once(docs, texts):
+def test_every_token_is_packed_once(spark, docs, texts):
     from tokenizers import Tokenizer
 
+    marked = ["a page <|endoftext|> next page", "<|endoftext|><|endoftext|>\n x  <|endoftext|", "  <|endoftext|>  "]  # made up for the test
+    docs = docs.unionByName(spark.createDataFrame([(3 * i, t, "aa", "x", "y") for i, t in enumerate(marked, len(texts))], SCHEMA))
+    texts = [*texts, *marked]
     own = Tokenizer.from_file(tokenizer())
     rows = packing.pack(docs, tokenizer(), length=64, group_pieces=20).toPandas()
     for i, text in enumerate(texts):
