@@ -5,7 +5,7 @@ language probabilities; a document's probabilities are the mean over all
 its positions.  Because a word's labels depend on its bytes alone, each distinct
 word of a slice of texts is read once, however often it occurs.
 
-Training is backpropagation through time in NumPy, on a bounded sample.
+Training is backpropagation through time in NumPy, on a bounded sample of each language.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import words as W
@@ -171,7 +171,7 @@ def train(
         return net
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net.weights()]
     for step in range(1, steps + 1):
-        batch = np.concatenate([rng.choice(own, together // len(by_language)) for own in by_language])
+        batch = np.concatenate([rng.choice(own, max(1, together // len(by_language))) for own in by_language])
         grads = net.gradients(spans(data, starts[batch], sizes[batch]), sizes[batch], label[batch])
         now = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weight, grad, (mean, square) in zip(net.weights(), grads, moments, strict=True):
@@ -198,21 +198,35 @@ def predict_slice(net: Network, texts: pa.Array) -> tuple[list[str], np.ndarray]
     return names, score
 
 
+def sample_each(known: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` distinct texts of every language of ``known`` (text, lang), those with the smallest hashes.
+
+    An estimate of the distinct texts of each language tells which hashes can be
+    among them, so that only about twice as many texts are shuffled.
+    """
+    known = known.withColumn("_hash", F.xxhash64("text"))
+    share = known.groupBy("lang").agg((2.0 * rows / F.approx_count_distinct("_hash")).alias("_share"))
+    near = known.join(F.broadcast(share), "lang").where(F.col("_hash") / 2.0**64 + 0.5 <= F.col("_share"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("_hash", "text"))
+    return near.select("text", "lang", "_hash").distinct().withColumn("_place", place).where(F.col("_place") <= rows).orderBy("lang", "_place").select("text", "lang")
+
+
 def identify(
-    docs: DataFrame, learn_from: Column, text: str = "text", lang: str = "lang", sample_rows: int = 4000, steps: int = 300
+    docs: DataFrame, learn_from: Column, text: str = "text", lang: str = "lang", rows_per_language: int = 1000, steps: int = 300
 ) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``.
 
-    The network learns from at most ``sample_rows`` rows (chosen by a hash of the
-    text) that satisfy ``learn_from`` and have a text and a language; all rows are
-    then predicted from their whole texts alone.  A text that is NULL or has no
+    The network learns from at most ``rows_per_language`` distinct texts of each
+    language, however rare it is, chosen by a hash among the rows that satisfy
+    ``learn_from`` and have a text and a language.  This sample must fit in the
+    driver's memory.  All rows are then predicted from their whole texts alone.  A text that is NULL or has no
     letter gets ``und`` with score 0, and so does every row if nothing can be
     learned.  Repeated rows get equal results.  Columns of ``docs`` named like the
     two new ones are replaced.
     """
     docs = docs.drop("lang_pred", "score")
     known = docs.where(learn_from).select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    net = train(known.orderBy(F.xxhash64("text"), "lang").limit(sample_rows).toPandas(), steps=steps)
+    net = train(sample_each(known, rows_per_language).toPandas(), steps=steps)
     column = docs.columns.index(text)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, embeddings, licenses, near_duplicates, packing, quality, repeats, tool_calls, training_order
 from quarry.llm.components import components
-from quarry.llm.language import identify
+from quarry.llm.language import identify, sample_each
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -168,6 +168,17 @@ def test_language_and_quality_are_learned(spark):
     assert all((r.score > 0.5) == (r.doc_id % 3 != 0) for r in scored)
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    rng = random.Random(4)
+    kinds = {"aa": ["kalo", "tiro", "kasu"], "bb": ["wepf", "schu", "ungk"], "cc": ["xyzzy", "qyxo", "yqzi"]}
+    rows = [(" ".join(rng.choice(kinds[k]) for _ in range(20)), k) for k in ["aa", "bb"] * 20000 + ["cc"] * 2]
+    docs = spark.createDataFrame(rows + rows[:1] * 2000, "text string, lang string")
+    sample = sample_each(docs, 30).toPandas()
+    assert sample.groupby("lang").text.agg(["size", "nunique"]).values.tolist() == [[30, 30], [30, 30], [2, 2]]
+    found = identify(docs.withColumn("kind", F.col("lang")), F.lit(True), steps=60)
+    assert found.where("kind = 'cc' AND lang_pred = 'cc'").count() == 2
+
+
 def test_licenses_are_found_across_lines_and_case(spark):
     rule = " ".join(body for name, body in licenses.RULES if name == "BSD-2-Clause").replace("this list", "THIS\nlist")
     rows = [(1, f"Intro. {rule} More."), (2, rule.split(". ")[0] + "."), (3, "no stop\nAll rights reserved."), (4, None), (5, "")]
