@@ -186,6 +186,33 @@ def test_licenses_are_found_across_lines_and_case(spark):
     assert [r.licenses for r in got] == [["BSD-2-Clause"], [], ["all-rights-reserved"], [], []]
 
 
+def test_common_licence_notices_get_their_own_names(spark):
+    gnu = """This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1}General Public
+License as published by the Free Software Foundation{2} either version {3} of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.  See the GNU {1}General Public License for more details.
+
+You should have received a copy of the GNU {1}General Public License along with this program{0} if not, see the web."""
+    two = """1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+    three = two + """3. Neither the name of Made-up Works, Inc. nor the names of its contributors may be used to endorse
+   or promote products derived from this software without specific prior written permission.
+"""
+    cases = [
+        (gnu.format(";", "", ";", "2"), ["GPL-2.0"]), (gnu.format(":", "", ",", "3"), ["GPL-3.0"]),
+        (gnu.format(";", "Lesser ", ";", "2.1"), ["LGPL-2.1"]), (gnu.format(":", "Affero ", ",", "3"), ["AGPL-3.0"]),
+        (gnu.split("\n\n")[2].format(".", ""), ["GPL"]), (two, ["BSD-2-Clause"]), (three, ["BSD-3-Clause"]), (three * 2, ["BSD-3-Clause"]),
+        (three + two, ["BSD-2-Clause", "BSD-3-Clause"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+         "file, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+         "copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string"))
+    assert [r.licenses for r in found.orderBy("doc_id").collect()] == [names for _, names in cases]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: c waits for b, b for a; x and y wait for each other.
     calls = [(1, 1, i, n, a, d) for i, n, a, d in [
