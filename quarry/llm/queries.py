@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, embeddings, language, licenses, near_duplicates, packing, quality, repeats
+from quarry.llm import (
+    decontaminate, embeddings, importance, language, licenses, manifest, near_duplicates, packing, quality, repeats, secret_scan,
+)
 from quarry.llm import training_order as shards
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
@@ -83,3 +85,27 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Licences that each document states."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return licenses.find_licenses(docs).select("doc_id", "license_sentences", "licenses")
+
+
+def target_resampling(spark: SparkSession, tables: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts and draw 5 % of those of 20 words or more."""
+    found = importance.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_secrets(spark: SparkSession, tables: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document; ``base_sha256`` covers assignments, access keys and hexadecimal numbers alone."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, ledger or work_dir(spark, "ledger"))
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(joined(base), 256).alias("base_sha256"), joined("secrets").alias("spans"))
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Hash all documents per language, then check them against texts of which every third has lost its capitals."""
+    docs = read_table(spark, tables, "documents")
+    text = F.when(remainder("doc_id", 3) == 0, manifest.lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    found = manifest.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"text": text})
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
