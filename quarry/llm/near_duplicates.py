@@ -2,16 +2,17 @@
 
 Shingles are ordered from rare to frequent.  Two sets that are similar enough
 must share one of the first few, their prefixes.  Documents with identical
-prefixes and sizes form one group, and only groups are matched on prefix
-shingles.  Groups that meet are gathered in clusters; their members are expanded
-again, and every pair of compatible sizes is verified on the full sets, in blocks
-of bounded size that report a spanning forest of links, not all pairs.
+prefixes and sizes form one group, and only groups are matched on prefix shingles.
+Sets are dealt into small blocks in which similar ones mostly lie side by side.  A group
+visits only the blocks where it can have a partner: another group of like size that
+shares a prefix shingle.  Its members are expanded there, and the pairs that pass
+the filter are verified on the full sets.  Blocks report a spanning forest of links,
+not all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,18 @@ from pyspark.sql import functions as F
 
 from quarry.llm import places as P
 from quarry.llm import words as W
-from quarry.llm.components import components, forest
+from quarry.llm.components import components
+from quarry.llm.order import numbered
 from quarry.llm.repeats import compare, findings
 from quarry.session import checkpoint_root
 
 SKETCH = 1 << 16
-BLOCK = 512
+#: Sets in a block, if each has fewer than ``BLOCK_SHINGLES`` shingles; blocks of larger sets hold fewer.
+BLOCK, BLOCK_SHINGLES = 512, 2048
 TOKEN_BYTES = 4
 NOBODY = np.iinfo(np.int64).max
 
-DESCRIBED = "doc_id long, n_shingles long, set_key long, group_key long, tokens array<long>, members binary"
+DESCRIBED = "doc_id long, n_shingles long, set_key long, group_key long, spare long, home long, tokens array<long>, members binary"
 
 
 def shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +79,11 @@ def frequency_sketch(docs: DataFrame, text: str, length: int) -> np.ndarray:
 
 
 def describe(table: pa.Table, repeated: pa.Table, text: str, doc_id: str, length: int, percent: int, sketch: np.ndarray) -> pa.Table:
-    """Each document's set, and the shingles of its prefix that other documents have too."""
+    """Each document's set, and the shingles of its prefix that other documents have too.
+
+    ``spare`` is how many shingles come after those of the prefix that no other document has,
+    and ``home`` the smallest of all, which similar sets mostly share.
+    """
     own, first = shingles(P.string_array(table, text), length)
     key, found = P.ids(table, "_key"), P.unpack(repeated)
     keys, row, back = np.unique(key, return_index=True, return_inverse=True)
@@ -92,9 +99,12 @@ def describe(table: pa.Table, repeated: pa.Table, text: str, doc_id: str, length
         chain = np.array([size], dtype=np.uint64)
         group = W.mix(chain, W.mix(np.sort(tokens[prefix]), np.uint64(1)).sum(dtype=np.uint64))
         whole = W.mix(chain, W.mix(tokens, np.uint64(2)).sum(dtype=np.uint64))
-        rows.append((int(size), whole.view(np.int64)[0], group.view(np.int64)[0], common.view(np.int64), tokens.tobytes() if len(common) else None))
-    columns = list(zip(*rows, strict=True)) or [[]] * 5
-    kinds = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()
+        rows.append((
+            int(size), whole.view(np.int64)[0], group.view(np.int64)[0], int(size) - len(prefix) + len(common), tokens[:1].view(np.int64).sum(),
+            common.view(np.int64), tokens.tobytes() if len(common) else None,
+        ))
+    columns = list(zip(*rows, strict=True)) or [[]] * 7
+    kinds = *[pa.int64()] * 5, pa.list_(pa.int64()), pa.binary()
     return pa.table([pa.array(P.ids(table, doc_id)), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names=DESCRIBED_NAMES)
 
 
@@ -120,15 +130,32 @@ def common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, t
     return out
 
 
+def candidates(prefixes: list[np.ndarray], size: np.ndarray, spare: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Flags of the pairs that may be similar: they share a prefix shingle, and enough others can follow it in both."""
+    total = size[left][:, None] + size[right]
+    room = np.minimum(spare[left][:, None], spare[right])
+    return (common_counts(prefixes, left, right) > 0) & ((100 + percent) * room >= percent * total)
+
+
 def verify(table: pa.Table, percent: int) -> pa.Table:
-    """Links between the members of two blocks, as a spanning forest."""
-    node, block = np.asarray(table.column("node")), np.asarray(table.column("block"))
+    """Links between the members of two blocks, as a spanning forest; pairs that others link already are skipped."""
+    node, block, size, spare = (np.asarray(table.column(c)) for c in ("node", "block", "n_shingles", "spare"))
     sets = [np.frombuffer(m, dtype=np.uint64) for m in table.column("members").to_pylist()]
+    prefixes = [np.array(t, dtype=np.int64) for t in table.column("tokens").to_pylist()]
     left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    both, size = common_counts(sets, left, right), np.array([len(s) for s in sets])
-    union = size[left][:, None] + size[right] - both
-    a, b = np.nonzero(100 * both.astype(np.int64) >= percent * union.astype(np.int64))
-    root = forest(left[a], right[b], len(node))
+    maybe = candidates(prefixes, size, spare, left, right, percent)
+    names, number = np.unique(np.concatenate(sets), return_inverse=True)
+    numbers = np.split(number, np.cumsum(size)[:-1])
+    root, own = np.arange(len(node)), np.zeros(len(names), dtype=bool)
+    for a, row in zip(left, maybe, strict=True):
+        other = right[row]
+        other = other[root[other] != root[a]]
+        if len(other):
+            own[numbers[a]] = True
+            both = np.add.reduceat(own[np.concatenate([numbers[b] for b in other])], np.cumsum(size[other]) - size[other], dtype=np.int64)
+            own[numbers[a]] = False
+            linked = np.append(root[other[100 * both >= percent * (size[a] + size[other] - both)]], root[a])
+            root[np.isin(root, linked)] = linked.min()
     child = np.flatnonzero(root != np.arange(len(root)))
     return pa.table({"a": node[child], "b": node[root[child]]})
 
@@ -153,7 +180,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in W.slices(batch.column(0), 2 * W.SLICE_BYTES):
+            for low, high in W.slices(batch.column(0)):
                 part = batch.slice(low, high - low)
                 own, first = shingles(part.column(0), length)
                 row = np.repeat(np.arange(part.num_rows), np.diff(first))
@@ -179,7 +206,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = (
         described.where(f"members IS NOT NULL AND doc_id < {NOBODY}")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "group_key", "tokens")))
+        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "group_key", "spare", "home", "tokens")))
     ).checkpoint()
     links = verified_links(sets, described, percent).checkpoint()
     found = components(links).withColumnRenamed("component", "linked")
@@ -192,24 +219,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def verified_links(sets: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar ``sets``; only sets that meet others are fetched from ``described``."""
-    groups = sets.groupBy("group_key").agg(F.min("node").alias("leader"), F.first("tokens").alias("tokens"))
-    postings = groups.select("leader", F.explode("tokens").alias("token"))
-    hubs = postings.groupBy("token").agg(F.min("leader").alias("b"), F.count("*").alias("n")).where("n > 1")
-    meeting = postings.join(hubs, "token").select(F.col("leader").alias("a"), "b").where("a <> b").distinct()
-    clusters = components(meeting)
-    width = -log(percent / 100 - 0.001)
-    size_class = F.floor(F.log(F.col("n_shingles")) / F.lit(width))
-    leaders = groups.select("group_key", "leader").join(clusters.withColumnRenamed("node", "leader"), "leader", "left")
-    placed = sets.join(leaders, "group_key").select(
-        "node", "set_key", F.coalesce("component", "leader").alias("cluster"), F.explode(F.array(size_class, size_class - 1)).alias("band")
-    )
-    blocks = placed.groupBy("cluster", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
-    own = placed.join(blocks, ["cluster", "band"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    """Links ``a``, ``b`` that connect all similar ``sets``; only sets that may have a partner are fetched from ``described``."""
+    placed = numbered(sets.withColumn("all", F.lit(0)), "all", [F.col("home"), F.col("group_key"), F.col("node")], "at").drop("all", "home")
+    large = F.least(F.floor(F.log2(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(0.5)))) + 1, F.lit(BLOCK.bit_length() - 1))
+    inner = F.floor(F.col("at") % BLOCK / F.pow(F.lit(2), BLOCK.bit_length() - 1 - large))
+    placed = placed.withColumn("block", (F.floor(F.col("at") / BLOCK) * 16 + large) * BLOCK + inner).drop("at")
+    groups = placed.groupBy("group_key", "block").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("n_shingles", "tokens")))
+    postings = groups.select("group_key", "block", "n_shingles", "n", F.explode("tokens").alias("token"))
+    held = postings.groupBy("token", F.col("block").alias("other")).agg(F.sum("n").alias("sets"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    like = (100 * F.col("n_shingles") >= percent * F.col("low")) & (100 * F.col("high") >= percent * F.col("n_shingles"))
+    visits = postings.join(held, "token").where(like & ((F.col("block") != F.col("other")) | (F.col("sets") > 1))).select("group_key", "block", "other").distinct()
     members = described.where("members IS NOT NULL").select(F.col("doc_id").alias("node"), "set_key", "members")
-    pairs = own.join(members, ["node", "set_key"]).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    meeting = placed.join(visits, ["group_key", "block"]).join(members, ["node", "set_key"])
     return (
-        pairs.select("cluster", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "members")
-        .groupBy("cluster", "band", "low", "high")
+        meeting.select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "n_shingles", "spare", "tokens", "members")
+        .groupBy("low", "high")
         .applyInArrow(lambda table: verify(table, percent), "a long, b long")
     )
