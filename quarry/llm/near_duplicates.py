@@ -1,8 +1,10 @@
 """Group documents whose word shingles nearly agree, with a grouped prefix join.
 
-Shingles are ordered from rare to frequent.  Two sets that are similar enough
-must share one of the first few, their prefixes.  Documents with identical
-prefixes and sizes form one group, and only groups are matched on prefix shingles.
+Shards of documents first count hashes of their shingles together, to order them
+from rare to frequent.  Two sets that are similar enough must share one of the first
+few, their prefixes.  Documents with identical prefixes and sizes form one group, and
+only groups are matched on prefix shingles.
+
 Sets are dealt into small blocks in which similar ones mostly lie side by side.  A group
 visits only the blocks where it can have a partner: another group of like size that
 shares a prefix shingle.  Its members are expanded there, and the pairs that pass
@@ -12,8 +14,6 @@ not all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,13 +23,13 @@ from quarry.llm import places as P
 from quarry.llm import words as W
 from quarry.llm.components import components
 from quarry.llm.order import numbered
-from quarry.llm.repeats import compare, findings
 from quarry.session import checkpoint_root
 
-SKETCH = 1 << 16
+#: How many hashes of shingles are told apart when shards compare theirs, and the bits that are left out for that.
+HASHES, HASH_CUT = 1 << 40, np.uint64(24)
+SENT = "slot int, shard int, packed binary, counts binary"
 #: Sets in a block, if each has fewer than ``BLOCK_SHINGLES`` shingles; blocks of larger sets hold fewer.
 BLOCK, BLOCK_SHINGLES = 512, 2048
-TOKEN_BYTES = 4
 NOBODY = np.iinfo(np.int64).max
 
 DESCRIBED = "doc_id long, n_shingles long, set_key long, group_key long, spare long, home long, tokens array<long>, members binary"
@@ -57,45 +57,48 @@ def shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(text[new], np.arange(len(count) + 1))
 
 
-def frequency_sketch(docs: DataFrame, text: str, length: int) -> np.ndarray:
-    """How many shingles of all documents fall into each of ``SKETCH`` cells.
+def send_shingles(table: pa.Table, text: str, length: int, slots: int) -> pa.Table:
+    """The distinct shingles of one shard, dealt to slots by their hashes, with how many documents have each.
 
-    A frequent shingle stands out from its cell's background at any corpus size.
+    Hashes are packed as gaps between sorted numbers, which shuffle compression shrinks well.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SKETCH, dtype=np.int64)
-        for batch in batches:
-            for low, high in W.slices(batch.column(0)):
-                own, _ = shingles(batch.column(0).slice(low, high - low), length)
-                total += np.bincount((own % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["cell", "n"])
-
-    rows = docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(SKETCH, dtype=np.int64)
-    out[rows["cell"]] = rows["n"]
-    return out
-
-
-def describe(table: pa.Table, repeated: pa.Table, text: str, doc_id: str, length: int, percent: int, sketch: np.ndarray) -> pa.Table:
+    own, count = np.unique(shingles(P.string_array(table, text), length)[0] >> HASH_CUT, return_counts=True)
+    cuts = np.searchsorted(own, np.array([slot * HASHES // slots for slot in range(slots + 1)], dtype=np.uint64))
+    filled = np.flatnonzero(np.diff(cuts))
+    spans = [slice(cuts[slot], cuts[slot + 1]) for slot in filled]
+    return pa.table([
+        pa.array(filled, pa.int32()), pa.array([table.column("_shard")[0].as_py()] * len(filled), pa.int32()),
+        pa.array([P.planes(np.diff(own[part], prepend=0), "<u8") for part in spans], pa.binary()),
+        pa.array([P.planes(count[part], "<u4") for part in spans], pa.binary()),
+    ], names=["slot", "shard", "packed", "counts"])
+
+
+def count_together(table: pa.Table) -> pa.Table:
+    """Tell every shard how frequent each of its shingles in one slot is: 0 for one document, then with the logarithm."""
+    packed, counts = (table.column(c).to_pylist() for c in ("packed", "counts"))
+    sizes = [len(raw) // 8 for raw in packed]
+    own = np.concatenate([np.cumsum(P.from_planes(raw, size, "<u8")) for raw, size in zip(packed, sizes, strict=True)])
+    _, back = np.unique(own, return_inverse=True)
+    total = np.bincount(back, np.concatenate([P.from_planes(raw, size, "<u4") for raw, size in zip(counts, sizes, strict=True)]))
+    found = np.split(np.floor(4 * np.log2(total)).astype(np.uint8)[back], np.cumsum(sizes)[:-1])
+    return pa.table([table.column("slot"), table.column("shard"), pa.array([f.tobytes() for f in found], pa.binary())], names=["slot", "shard", "packed"])
+
+
+def describe(table: pa.Table, counted: pa.Table, text: str, doc_id: str, length: int, percent: int) -> pa.Table:
     """Each document's set, and the shingles of its prefix that other documents have too.
 
     ``spare`` is how many shingles come after those of the prefix that no other document has,
     and ``home`` the smallest of all, which similar sets mostly share.
     """
     own, first = shingles(P.string_array(table, text), length)
-    key, found = P.ids(table, "_key"), P.unpack(repeated)
-    keys, row, back = np.unique(key, return_index=True, return_inverse=True)
-    shared = np.zeros(len(own), dtype=bool)
-    shared[first[row[np.searchsorted(keys, found.key)]] + found.at] = True
-    frequency = sketch[(own % np.uint64(SKETCH)).astype(np.int64)]
+    _, back = np.unique(own >> HASH_CUT, return_inverse=True)
+    slots = sorted(zip(counted.column("slot").to_pylist(), counted.column("packed").to_pylist(), strict=True))
+    frequency = np.frombuffer(b"".join(raw for _, raw in slots), dtype=np.uint8)[back]  # 0 if no other document has it
     rows = []
-    for r in row[back]:
-        part = slice(first[r], first[r + 1])
-        tokens, size = own[part], first[r + 1] - first[r]
-        prefix = np.lexsort((tokens, frequency[part], shared[part]))[: size + percent * size // -100 + 1] if size else np.zeros(0, np.int64)
-        common = tokens[prefix[shared[part][prefix]]]
+    for low, high in zip(first[:-1], first[1:], strict=True):
+        tokens, size, often = own[low:high], high - low, frequency[low:high]
+        prefix = np.lexsort((tokens, often))[: size + percent * size // -100 + 1] if size else np.zeros(0, np.int64)
+        common = tokens[prefix[often[prefix] > 0]]
         chain = np.array([size], dtype=np.uint64)
         group = W.mix(chain, W.mix(np.sort(tokens[prefix]), np.uint64(1)).sum(dtype=np.uint64))
         whole = W.mix(chain, W.mix(tokens, np.uint64(2)).sum(dtype=np.uint64))
@@ -175,32 +178,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     or NULL, and links no others.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    docs, slots, shards = P.keyed(docs.select(doc_id, text), doc_id, text)
-    sketch = frequency_sketch(docs, text, length)
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in W.slices(batch.column(0)):
-                part = batch.slice(low, high - low)
-                own, first = shingles(part.column(0), length)
-                row = np.repeat(np.arange(part.num_rows), np.diff(first))
-                found = P.places(P.ids(part, "_key")[row], row * 0, np.arange(len(own)) - first[row], own)
-                order = np.argsort(own, kind="stable")
-                run, head = P.runs_of(own[order])
-                once = found.take(order[head])
-                yield P.pack(once, P.slot_of(once.hash, slots), TOKEN_BYTES)
-                yield findings(found.take(order[np.bincount(run)[run] > 1] if len(run) else order), shards)
-
-    def met_again(found: P.Places) -> np.ndarray:
-        order = np.argsort(found.hash, kind="stable")
-        run, _ = P.runs_of(found.hash[order])
-        return order[np.bincount(run)[run] > 1] if len(run) else order
-
-    shared = compare(docs.select(text, "_key").mapInArrow(tokens, P.PACKED), met_again, shards).groupBy("_shard")
+    docs, slots, _ = P.keyed(docs.select(doc_id, text), doc_id, text)
+    by_shard = docs.drop("_key").groupBy("_shard")
+    sent = by_shard.applyInArrow(lambda table: send_shingles(table, text, length, slots), SENT)
+    counted = sent.groupBy("slot").applyInArrow(count_together, SENT.removesuffix(", counts binary"))
     described = (
-        docs.groupBy("_shard")
-        .cogroup(shared)
-        .applyInArrow(lambda own, other: describe(own, other, text, doc_id, length, percent, sketch), DESCRIBED)
+        by_shard.cogroup(counted.withColumnRenamed("shard", "_shard").groupBy("_shard"))
+        .applyInArrow(lambda own, found: describe(own, found, text, doc_id, length, percent), DESCRIBED)
         .checkpoint()
     )
     sets = (

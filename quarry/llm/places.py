@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLOT_BYTES, SHARD_BYTES = 8 << 20, 8 << 20
+SLOT_BYTES, SHARD_BYTES = 12 << 20, 8 << 20
 
 PACKED = "slot int, docs binary, counts binary, gaps binary, hashes binary, notes binary"
 PACKED_ARROW = pa.schema([("slot", pa.int32()), *((name, pa.binary()) for name in ("docs", "counts", "gaps", "hashes", "notes"))])
