@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     checkpoint_root(docs.sparkSession)
     docs, slots, _ = P.keyed(docs.select(doc_id, text), doc_id, text)
     by_shard = docs.drop("_key").groupBy("_shard")
-    sent = by_shard.applyInArrow(lambda table: send_shingles(table, text, length, slots), SENT)
+    sent = by_shard.applyInArrow(lambda table: send_shingles(table, text, length, 2 * slots), SENT)
     counted = sent.groupBy("slot").applyInArrow(count_together, SENT.removesuffix(", counts binary"))
     described = (
         by_shard.cogroup(counted.withColumnRenamed("shard", "_shard").groupBy("_shard"))

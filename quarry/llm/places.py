@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLOT_BYTES, SHARD_BYTES = 12 << 20, 8 << 20
+SLOT_BYTES, SHARD_BYTES = 24 << 20, 4 << 20
 
 PACKED = "slot int, docs binary, counts binary, gaps binary, hashes binary, notes binary"
 PACKED_ARROW = pa.schema([("slot", pa.int32()), *((name, pa.binary()) for name in ("docs", "counts", "gaps", "hashes", "notes"))])
@@ -80,18 +80,24 @@ def pack(found: Places, slot: np.ndarray, hash_bytes: int) -> pa.RecordBatch:
 
 def unpack(table: pa.Table) -> Places:
     """All places of the rows of one slot or shard."""
-    parts = []
-    for docs, counts, gaps, hashes, notes in zip(*(table.column(n).to_pylist() for n in PACKED_ARROW.names[1:]), strict=True):
+    sizes = [len(gaps) // 4 for gaps in table.column("gaps").to_pylist()]
+    out = Places(*(np.zeros(sum(sizes), dtype=kind) for kind in ("<i8", "<i8", "<i8", "<u8", "<u4")))
+    low = 0
+    for row, size in enumerate(sizes):
+        docs, counts, gaps, hashes, notes = (table.column(name)[row].as_py() for name in PACKED_ARROW.names[1:])
+        part, low = slice(low, low + size), low + size
         count = from_planes(counts, len(counts) // 4, "<u4").astype(np.int64)
         pair = from_planes(docs, 2 * len(count), "<i8").reshape(-1, 2)
-        gap = from_planes(gaps, len(gaps) // 4, "<u4").astype(np.int64)
+        gap = from_planes(gaps, size, "<u4").astype(np.int64)
         run = np.cumsum(gap)
         first = np.cumsum(count) - count
-        at = run - np.repeat(run[first] - gap[first], count)
-        parts.append((*np.repeat(pair, count, axis=0).T, at, from_planes(hashes, len(at), "<u8"), from_planes(notes, len(at), "<u4")))
-    if not parts:
-        return places(*(np.zeros(0, dtype=np.int64) for _ in range(3)))
-    return Places(*(np.concatenate(column) for column in zip(*parts, strict=True)))
+        out.key[part], out.doc_id[part] = np.repeat(pair[:, 0], count), np.repeat(pair[:, 1], count)
+        out.at[part] = run - np.repeat(run[first] - gap[first], count)
+        if hashes:
+            out.hash[part] = from_planes(hashes, size, "<u8")
+        if notes:
+            out.note[part] = from_planes(notes, size, "<u4")
+    return out
 
 
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

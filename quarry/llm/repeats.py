@@ -125,7 +125,18 @@ def kept_words(found: W.Words, text: int, keep: np.ndarray) -> bytes:
     return own[W.covered(len(own), starts - begin, ends - starts + 1)][:-1].tobytes()
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 20) -> DataFrame:
+def cut_text(found: W.Words, text: int, keep: np.ndarray, at: np.ndarray) -> bytes:
+    """A text without its unflagged words and the white space between two of these; ``at`` holds where texts begin."""
+    low, high = found.first[text], found.first[text + 1]
+    edges = np.flatnonzero(np.diff(~keep, prepend=False, append=False)).reshape(-1, 2)
+    starts, ends = found.starts[low:high][edges[:, 0]], found.ends[low:high][edges[:, 1] - 1]
+    own = found.data[at[text] : at[text + 1]]
+    return own[~W.covered(len(own), starts - at[text], ends - starts)].tobytes()
+
+
+def remove_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 20, layout: bool = False
+) -> DataFrame:
     """Add what is left of every text once passages that occur earlier are removed.
 
     Words are separated by ASCII white space and compared as they are.  A word is
@@ -134,7 +145,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     New columns, which replace columns of ``docs`` with these names:
 
     * ``n_words`` and ``n_removed``: words of the text, and removed ones.
-    * ``kept_text``: the words that stay, joined by one space; empty for NULL.
+    * ``kept_text``: the words that stay, joined by one space; empty for NULL.  With
+      ``layout``, the text as it was, line breaks and indentation included, from
+      the first to the last word of each removed passage cut out.
 
     Every row stays.  Rows that are equal in identifier and text count as one
     document.  A NULL identifier counts as larger than all others.  Texts shorter
@@ -164,12 +177,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         found, key, _ = document_words(table, text, doc_id)
         removed = W.covered(len(found.starts), word_indexes(P.unpack(repeated), key, found.first), window)
         _, row, back = np.unique(key, return_index=True, return_inverse=True)
+        at = W.text_bytes(P.string_array(table, text))[1]
         keep = [~removed[found.first[r] : found.first[r + 1]] for r in row[back]]
         return pa.table([
             *(table.column(name) for name in names),
             pa.array(np.diff(found.first)),
             pa.array([int((~k).sum()) for k in keep], pa.int64()),
-            pa.array([kept_words(found, t, k) for t, k in enumerate(keep)], pa.binary()).cast(pa.string()),
+            pa.array([cut_text(found, t, k, at) if layout else kept_words(found, t, k) for t, k in enumerate(keep)], pa.binary()).cast(pa.string()),
         ], names=[*names, "n_words", "n_removed", "kept_text"])
 
     by_shard = docs.groupBy("_shard")

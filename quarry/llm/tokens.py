@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -10,6 +11,9 @@ import numpy as np
 #: How texts are split before bytes are merged, as byte-level BPE vocabularies of 50,000 entries use it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The fast encoder can't split texts with white space runs from about a million characters on.
+LONG_SPACE, LONG_SPACE_LENGTH = re.compile(r"\s{100000}"), 100_000
+
 
 def byte_letters() -> dict[str, int]:
     """The printable character that such files write for each byte, and the byte.
@@ -39,9 +43,22 @@ def encoder(path: str):
     return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def slow_encoder(path: str):
+    """The same vocabulary for texts that the fast encoder can't split."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 def encode(path: str, text: str | None, end: int | None = None) -> np.ndarray:
     """Identifiers of a whole text, then ``end`` if given; a NULL text counts as empty."""
-    ids = encoder(path).encode(text, allowed_special="all") if text else []
+    if not text:
+        ids = []
+    elif len(text) >= LONG_SPACE_LENGTH and LONG_SPACE.search(text):
+        ids = slow_encoder(path).encode(text, add_special_tokens=False).ids
+    else:
+        ids = encoder(path).encode(text, allowed_special="all")
     if end is not None:
         ids.append(end)
     return np.array(ids, dtype="<u4")

@@ -50,6 +50,8 @@ def sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> Data
             for low in range(0, len(batch), 2000):
                 ids = [encode(tokenizer, text, end_id) for text in batch["text"].iloc[low : low + 2000]]
                 ends, own = np.cumsum([len(i) for i in ids]), np.concatenate(ids)
+                if own.max() > np.iinfo(np.uint16).max:
+                    raise ValueError(f"{tokenizer} has token identifiers that don't fit into 16 bits")
                 names, rows = batch["doc_id"].iloc[low : low + 2000].tolist(), []
                 for start in range(0, len(own), length):
                     piece = own[start : start + length]
@@ -77,8 +79,8 @@ def write_shards(
     ``n_tokens`` without padding, and ``ids_crc32`` of its identifiers as stored.
 
     NULL and empty texts are one ``end_id``.  Repeated rows are written as often as
-    they occur.  An empty table writes no shards.  The vocabulary must have at most
-    65,536 entries, and ``doc_id`` must be an integer column.
+    they occur.  An empty table writes no shards.  A vocabulary of
+    more than 65,536 entries is an error, and ``doc_id`` must be an integer column.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.llm import decontaminate, embeddings, licenses, near_duplicates, packing, quality, repeats, tool_calls, training_order
 from quarry.llm.components import components
 from quarry.llm.language import identify, sample_each
+from quarry.llm.tokens import encode
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -118,6 +119,14 @@ def test_every_token_is_packed_once(spark, docs, texts):
         assert sequence.length.sum() <= 64
 
 
+def test_texts_with_long_white_space_get_the_same_identifiers():
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_file(tokenizer())
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "a" + " " * 99_999 + "b", " \t" * 50_000):
+        assert encode(tokenizer(), text).tolist() == own.encode(text, add_special_tokens=False).ids
+
+
 def test_shards_hold_every_sequence_at_its_slot(docs, scratch):
     rows = training_order.write_shards(docs, f"{scratch}/shards", tokenizer(), length=64, shard_sequences=10, key=3).toPandas()
     assert sorted(rows.slot) == list(range(len(rows)))
