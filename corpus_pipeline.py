@@ -3,6 +3,11 @@
 Each stage is a function of the session, the documents that the stage before it
 kept, and the folder of tables.  Its result is written as Parquet and read again,
 so a lost executor repeats one stage at most.
+
+Any column may be NULL, and identifiers may repeat.  Rows count one by one, except where
+near duplicates go: of rows that are equal in identifier and text, one stays.  Texts that are
+NULL, empty or blank have no near duplicates, repeats or benchmark passages.  Every stage
+turns an empty table into an empty one, and all but the last keep the columns of their input.
 """
 
 from __future__ import annotations
@@ -23,16 +28,26 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates (80 % of their five-word shingles)."""
-    others = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates (80 % of their five-word shingles).
+
+    Rows are told apart by a hash of identifier and text, and the smallest hash of a group stays.
+    """
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    others = near_duplicates.near_duplicates(rows, doc_id="row_key").where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"))
+    return rows.dropDuplicates(["row_key"]).join(others, "row_key", "left_anti").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that occur earlier; those of which nothing is left go."""
-    found = repeats.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Documents without passages that occur earlier; those of which nothing is left go.
+
+    Line breaks and indentation outside removed passages stay as they are.
+    """
+    found = repeats.remove_repeats(docs, layout=True).where("n_removed = 0 OR n_removed < n_words")
+    changed, text = F.col("n_removed") > 0, F.col("kept_text")
+    return found.withColumns({
+        "text": F.when(changed, text).otherwise(F.col("text")),
+        "n_chars": F.when(changed, F.char_length(text).cast("long")).otherwise(F.col("n_chars")),
+    }).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
