@@ -156,6 +156,21 @@ def test_embedding_links_equal_brute_force(spark):
     assert [tuple(r) for r in got] == [(i, n, c, i == c) for i, n, c in expected]
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_embeddings_of_several_lengths_in_many_cells(spark, kind):
+    rng = np.random.default_rng(3)
+    rows, expected = [], {}
+    for size, count in ((48, 900), (20, 300), (5, 40)):
+        base = rng.standard_normal((count // 2, size))
+        own = np.concatenate([base, base + rng.standard_normal(base.shape) * 0.2]).astype("f4")
+        unit = own.astype(float) / np.linalg.norm(own.astype(float), axis=1, keepdims=True)
+        expected |= {len(rows) + i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= 0.95).sum(axis=1))}
+        rows += [(len(rows) + i, v.tolist()) for i, v in enumerate(own)]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"), cell_rows=40)
+    assert sum(expected.values()) > 800
+    assert {r.vec_id: r.n_links for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("links_per_task", [9, 1000])
 def test_components_of_a_chain_and_a_ring(spark, links_per_task):
     links = [(i, i + 1) for i in range(1, 40)] + [(i, 100 + (i + 1) % 9) for i in range(100, 109)] + [(7, 7), (200, 200)]
