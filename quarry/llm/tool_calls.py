@@ -38,27 +38,46 @@ def dependency_levels(calls: DataFrame) -> DataFrame:
         level += 1
 
 
-def argument_types(arguments: Column) -> Column:
-    """Names and SQL types of the top-level fields of a JSON object; NULL for anything else."""
-    kinds = F.regexp_extract(F.schema_of_variant(arguments), "^OBJECT<(.*)>$", 1)
-    for _ in range(8):  # inner types are not looked at; from the inside out
-        kinds = F.regexp_replace(kinds, "<[^<>]*>", "")
-    return F.when(F.schema_of_variant(arguments).startswith("OBJECT<"), F.str_to_map(kinds, F.lit(", "), F.lit(": ")))
+#: SQL types of JSON values, by the type names of JSON Schema.
+TYPES = {
+    "integer": r"^(BIGINT|DECIMAL\(\d+,0\))$", "number": "^(BIGINT|DECIMAL|DOUBLE|FLOAT)", "string": "^STRING$", "boolean": "^BOOLEAN$",
+    "null": "^VOID$", "object": "^OBJECT<", "array": "^ARRAY<",
+}
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
+def violations(value: Column, schema: dict, path: str = "") -> list[Column]:
+    """The paths at which a JSON value breaks ``schema``, each as a column that is NULL if it doesn't.
+
+    Understands ``type`` (one name or several), ``properties``, ``required`` and ``items`` of JSON Schema, at any depth.
+    Other properties than those named are allowed.  Broken array elements are reported once, as ``path[]``.
+    """
+    names = schema.get("type", [])
+    kinds = "|".join(TYPES[name] for name in ([names] if isinstance(names, str) else names))
+    found = [F.when(~F.schema_of_variant(value).rlike(kinds), path)] if kinds else []
+    for name, inner in schema.get("properties", {}).items():
+        own, below = F.try_variant_get(value, f"$['{name}']", "variant"), f"{path}.{name}".lstrip(".")
+        if name in schema.get("required", []):
+            found.append(F.when(own.isNull(), below))
+        found += [F.when(own.isNotNull(), bad) for bad in violations(own, inner, below)]
+    if "items" in schema:
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        found.append(F.when(F.exists(elements, lambda e: F.coalesce(*violations(e, schema["items"], "x"), F.lit("")) != ""), f"{path}[]"))
+    return found
+
+
+def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:
     """One row per call, with its result, its place in the order, its errors and its JSON text.
 
     * ``calls``: ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON text),
       ``depends_on`` (array of ``call_id`` of the same conversation, or NULL).
     * ``results``: ``conv_id``, ``call_id``, ``content`` (JSON text).
-    * ``tools``: ``name``, ``fields`` (map from each required argument to its SQL type).
+    * ``tools``: the JSON Schema of each tool's arguments, by name (see ``violations``).
 
     Returns ``conv_id``, ``turn``, ``call_id``, ``level``, ``errors`` and ``message``.
     Sorted by ``conv_id``, ``turn``, ``level``, ``call_id``, calls follow all those of
     their turn that they depend on.  ``errors`` holds any of ``no result``,
     ``no call`` (a result without one), ``cycle``, ``unknown tool``, ``bad arguments``
-    (not a JSON object) and ``argument <name>`` (missing or of another type).
+    (not a JSON object) and ``argument <path>`` (missing or of another type).
 
     Repeated rows count once; of several results the smallest text is taken.
     Rows with a NULL identifier are ignored, other columns too.
@@ -66,24 +85,25 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     calls = calls.select(*KEY, "turn", "name", "arguments", F.coalesce("depends_on", F.array().cast("array<string>")).alias("depends_on"))
     calls = calls.dropna(subset=KEY).distinct()
     results = results.dropna(subset=KEY).groupBy(*KEY).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
-    fields = tools.groupBy("name").agg(F.first("fields").alias("fields"))
-    linked = calls.withColumn("called", F.lit(True)).join(results, KEY, "full").join(dependency_levels(calls), KEY, "left").join(fields, "name", "left")
-    linked = linked.withColumn("given", F.try_parse_json("arguments")).withColumn("types", argument_types(F.col("given")))
-    wrong = F.filter(F.map_keys("fields"), lambda k: ~F.col("types")[k].eqNullSafe(F.col("fields")[k]))
+    linked = calls.withColumn("called", F.lit(True)).join(results, KEY, "full").join(dependency_levels(calls), KEY, "left")
+    linked = linked.withColumn("given", F.try_parse_json("arguments"))
+    is_object = F.coalesce(F.schema_of_variant("given").startswith("OBJECT<"), F.lit(False))
+    wrong = [F.when(F.col("name") == name, F.array_compact(F.array(*violations(F.col("given"), schema), F.lit(None).cast("string")))) for name, schema in tools.items()]
     called = F.col("called").isNotNull()
     errors = F.array_compact(F.array(
         F.when(~called, "no call"),
         F.when(F.col("answered").isNull(), "no result"),
         F.when(called & F.col("level").isNull(), "cycle"),
-        F.when(called & F.col("fields").isNull(), "unknown tool"),
-        F.when(called & F.col("types").isNull(), "bad arguments"),
+        F.when(called & ~F.coalesce(F.col("name").isin(*tools), F.lit(False)), "unknown tool"),
+        F.when(called & ~is_object, "bad arguments"),
     ))
     message = F.to_json(F.struct(
         F.col("given").alias("arguments"), F.col("call_id").alias("id"), "name", F.try_parse_json("content").alias("result"),
     ))
-    arguments = F.when(F.col("types").isNotNull(), F.transform(wrong, lambda k: F.concat(F.lit("argument "), k)))
+    none = F.array().cast("array<string>")
+    arguments = F.when(is_object, F.transform(F.array_distinct(F.coalesce(*wrong, none)), lambda path: F.concat(F.lit("argument "), path)))
     return linked.select(
         "conv_id", "turn", "call_id", "level",
-        F.concat(errors, F.coalesce(arguments, F.array().cast("array<string>"))).alias("errors"),
+        F.concat(errors, F.coalesce(arguments, none)).alias("errors"),
         message.alias("message"),
     )

@@ -243,7 +243,8 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         ("c", "add", '{"y":1,"x":2}', ["b"]), ("b", "add", '{"x":"2"}', ["a"]), ("a", "add", "[", None), ("a", "add", "[", None),
         ("x", "sub", "{}", ["y"]), ("y", "add", '{"x":1,"in":{"y":2}}', ["x"]), (None, "add", "{}", None)]]
     results = [(1, "c", '{"b":1,"a":[2]}'), (1, "zz", "1"), (1, "b", "3")]
-    tools = spark.sql("SELECT 'add' AS name, map('x', 'BIGINT', 'y', 'BIGINT') AS fields")
+    whole = {"type": "integer"}
+    tools = {"add": {"properties": {"x": whole, "y": whole}, "required": ["x", "y"]}}
     found = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, depends_on array<string>"),
         spark.createDataFrame(results, "conv_id long, call_id string, content string"), tools)
@@ -256,6 +257,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         "y": ["argument y", "cycle", "no result"], "zz": ["no call"]}
 
 
+def test_arguments_are_checked_by_kind_of_type_at_any_depth(spark):
+    point = {"type": "object", "properties": {"at": {"type": "number"}, "tags": {"type": "array", "items": {"type": "string"}}}, "required": ["at"]}
+    schema = {"properties": {"p": point, "list": {"type": "array", "items": point}, "n": {"type": ["integer", "null"]}}, "required": ["p"]}
+    cases = {  # made-up arguments
+        '{"p":{"at":1.5}}': [], '{"p":{"at":12.5},"n":null}': [], '{"p":{"at":3,"tags":[],"more":1},"n":99999999999999999999}': [],
+        '{"p":{"at":1e300,"tags":["a","b"]},"list":[]}': [], '{"p":{"at":"1"}}': ["p.at"], '{"p":{"tags":["a",2]}}': ["p.at", "p.tags[]"],
+        '{"n":1.5}': ["n", "p"], '{"p":[1]}': ["p", "p.at"], '{"p":{"at":1},"list":[{"at":1},{"at":true}]}': ["list[]"],
+    }
+    rows = [(1, 1, str(i), "f", arguments) for i, arguments in enumerate(cases)]
+    calls = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, name string, arguments string").withColumn("depends_on", F.lit(None).cast("array<string>"))
+    found = tool_calls.link_tool_calls(calls, calls.select("conv_id", "call_id", F.lit("1").alias("content")), {"f": schema})
+    assert [sorted(r.errors) for r in found.orderBy("call_id").collect()] == [[f"argument {path}" for path in paths] for paths in cases.values()]
+    assert tool_calls.link_tool_calls(calls.limit(0), calls.limit(0).select("conv_id", "call_id", F.lit("1").alias("content")), {}).count() == 0
+
+
 def test_empty_tables_give_empty_results(spark, empty, scratch):
     labels, items = spark.createDataFrame([], "doc_id long, quality int"), spark.createDataFrame([], "item_id string, text string")
     for found in (
