@@ -23,42 +23,50 @@ from pyspark.sql import functions as F
 from quarry.llm import words as W
 from quarry.session import checkpoint_root
 
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 
 
 class Windows:
-    """Distinct word windows of one block of items, ready to be looked up."""
+    """Distinct word windows of one block of items, ready to be looked up.
+
+    Every word of the items is held once; windows are places among these words.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.names = [name for name, _ in items]
         found = W.split_words(pa.array([text for _, text in items], pa.large_string()), W.LETTERS_DIGITS, lower=True)
-        own = found.hashes()
-        counts = np.diff(found.first)
+        self.words, counts = found.hashes(), np.diff(found.first)
         length = np.minimum(counts, window)
         per_item = np.where(counts > 0, counts - length + 1, 0)
         item = np.repeat(np.arange(len(items)), per_item)
         start = np.arange(len(item)) - np.repeat(np.cumsum(per_item) - per_item, per_item) + found.first[:-1][item]
         size = length[item]
-        words = np.zeros((len(item), window), dtype=np.uint64)
+        whole = size.astype(np.uint64)
         for k in range(window):
-            inside = k < size
-            words[inside, k] = own[start[inside] + k]
-        table, back = np.unique(np.column_stack([size.astype(np.uint64), words]), axis=0, return_inverse=True)
-        pairs = np.unique(np.column_stack([back.ravel(), item]), axis=0)
-        self.size, self.words = table[:, 0].astype(np.int64), table[:, 1:]
-        self.items = pairs[:, 1]  # of window w: items[item_at[w]:item_at[w + 1]]
-        self.item_at = np.searchsorted(pairs[:, 0], np.arange(len(table) + 1))
-        self.vocabulary = np.unique(own)
+            inside = np.flatnonzero(k < size)
+            whole[inside] = W.mix(whole[inside], self.words[start[inside] + k])
+        _, once, back = np.unique(whole, return_index=True, return_inverse=True)
+        pairs = np.unique(back * len(items) + item)
+        self.start, self.size = start[once].astype(np.int32), size[once].astype(np.int16)
+        self.items = (pairs % max(1, len(items))).astype(np.int32)  # of window w: items[item_at[w]:item_at[w + 1]]
+        self.item_at = np.searchsorted(pairs, np.arange(len(once) + 1) * len(items)).astype(np.int32)
+
+    def vocabulary(self) -> np.ndarray:
+        """The distinct words of all items, in order."""
+        return np.unique(self.words)
 
     def anchor(self, frequency: np.ndarray) -> None:
         """Choose each window's rarest word, given how often every vocabulary word occurs."""
-        used = np.arange(self.words.shape[1]) < self.size[:, None]
-        rank = np.where(used, frequency[np.searchsorted(self.vocabulary, np.where(used, self.words, self.vocabulary[0]))], np.iinfo(np.int64).max)
-        self.offset = rank.argmin(axis=1)
-        anchors = self.words[np.arange(len(self.words)), self.offset]
-        self.order = np.argsort(anchors, kind="stable")
+        rank = frequency[np.searchsorted(self.vocabulary(), self.words)]
+        self.offset, least = np.zeros(len(self.start), dtype=np.int16), rank[self.start]
+        for k in range(1, int(self.size.max(initial=0))):
+            inside = np.flatnonzero(k < self.size)
+            rarer = inside[rank[self.start[inside] + k] < least[inside]]
+            self.offset[rarer], least[rarer] = k, rank[self.start[rarer] + k]
+        anchors = self.words[self.start + self.offset]
+        self.order = np.argsort(anchors, kind="stable").astype(np.int32)
         self.anchors, at = np.unique(anchors[self.order], return_index=True)
-        self.anchor_at = np.append(at, len(anchors))
+        self.anchor_at = np.append(at, len(anchors)).astype(np.int32)
 
     def occurrences(self, own: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start word, window) of every window that occurs in the texts with word hashes ``own``."""
@@ -75,9 +83,9 @@ class Windows:
             text = W.text_of(at, first)
             fits = (start >= first[text]) & (start + self.size[window] <= first[text + 1])
             start, window = start[fits], window[fits]
-            for k in range(self.words.shape[1]):
+            for k in range(int(self.size.max())):
                 same = k >= self.size[window]
-                same |= own[np.minimum(start + k, len(own) - 1)] == self.words[window, k]
+                same |= own[np.minimum(start + k, len(own) - 1)] == self.words[np.minimum(self.start[window] + k, len(self.words) - 1)]
                 start, window = start[same], window[same]
             starts.append(start)
             windows.append(window)
@@ -134,8 +142,8 @@ def benchmark_hits(
     Rows are neither dropped nor merged: repeated rows, also with a NULL
     identifier, each get their own result.  Items with NULL or wordless text, or
     without an identifier, match nothing.  ``block_bytes`` bounds the part of the
-    benchmark that a task holds at a time; each further block costs one more pass
-    over the documents.
+    benchmark that a task holds at a time, at up to ten times its size in memory; each
+    further block costs one more pass over the documents.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("body")).where(
         "item IS NOT NULL AND body IS NOT NULL"
@@ -154,7 +162,7 @@ def benchmark_hits(
             checkpoint_root(docs.sparkSession)
             docs = docs.checkpoint()
         if len(windows.size):
-            windows.anchor(word_frequencies(docs, text, windows.vocabulary))
+            windows.anchor(word_frequencies(docs, text, windows.vocabulary()))
         docs = docs.mapInArrow(marker(windows, docs.columns.index(text)), docs.schema)
     return docs
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force and round trips, on small made-up texts with odd rows."""
 
 import os
+import pickle
 import random
 import re
 import zlib
@@ -101,6 +102,14 @@ def test_benchmark_hits_equal_brute_force_in_any_number_of_blocks(spark, docs, t
         assert {j for s in row.hit_spans for j in range(s.start, s.end)} == hit
 
 
+def test_benchmark_blocks_stay_small_in_tasks():
+    rng = random.Random(6)
+    items = [(f"item{i}", " ".join(f"w{rng.randrange(20_000)}" for _ in range(300))) for i in range(1000)]
+    windows = decontaminate.Windows(items, 10)
+    windows.anchor(np.arange(len(windows.vocabulary())))
+    assert len(pickle.dumps(windows)) < 10 * sum(len(text) for _, text in items)
+
+
 def test_every_token_is_packed_once(spark, docs, texts):
     from tokenizers import Tokenizer
 
