@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import starts_with_any
-from quarry.operators import ingest, ratings as ops, splits
+from quarry.operators import ingest, ratings as ops, splits, together
 from quarry.session import work_dir
 from quarry.sources.tables import distributed_values, read_table
 
@@ -65,6 +65,11 @@ def favourites_for_users(
     return ops.favourites_for_users(_ratings(spark, tables), _movies(spark, tables), users, threshold)
 
 
+def movies_liked_together(spark: SparkSession, tables: str) -> DataFrame:
+    """For every movie, the ten other movies whose likers overlap most with its own."""
+    return together.liked_together(_ratings(spark, tables))
+
+
 def rating_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per rating value, to spot off-scale and missing values."""
     return ops.rating_distribution(_ratings(spark, tables))
@@ -232,3 +237,16 @@ WITH listed AS (SELECT movie_id, unnest(list_distinct(string_split(genres, '|'))
 SELECT genre, count(*) AS n_movies, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_ratings, sum(total) / sum(n) AS mean_rating
 FROM listed LEFT JOIN rated USING (movie_id) WHERE genre <> '' GROUP BY genre
 """
+
+# For every movie, the ten others that share the largest part of their likers with it.
+MOVIES_LIKED_TOGETHER_SQL = """
+WITH liked AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating > 4 AND movie_id IS NOT NULL),
+     likers AS (SELECT movie_id, count(*) AS n FROM liked GROUP BY movie_id),
+     pairs AS (SELECT a.movie_id, b.movie_id AS other_id, count(*) AS n_both
+               FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 2),
+     scored AS (SELECT p.*, p.n_both / (a.n + b.n - p.n_both) AS similarity
+                FROM pairs p JOIN likers a ON a.movie_id = p.movie_id JOIN likers b ON b.movie_id = p.other_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, n_both DESC, other_id) AS INTEGER) AS rank,
+       other_id, n_both, similarity
+FROM scored QUALIFY rank <= 10
+"""

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import ratings as ops
-from quarry.operators import splits
+from quarry.operators import splits, together
 from quarry.plans import ratings_queries as rq
 
 from .conftest import data_dir, rows_of, sql_rows
@@ -15,6 +15,7 @@ ORACLE = [
     ("top_active_users", rq.top_active_users, rq.TOP_ACTIVE_USERS_SQL),
     ("user_activity_counts", rq.user_activity_counts, rq.USER_ACTIVITY_COUNTS_SQL),
     ("user_favourites", rq.user_favourites, rq.USER_FAVOURITES_SQL),
+    ("movies_liked_together", rq.movies_liked_together, rq.MOVIES_LIKED_TOGETHER_SQL),
     ("rating_distribution", rq.rating_distribution, rq.RATING_DISTRIBUTION_SQL),
     ("ratings_first_rows", rq.ratings_first_rows, rq.RATINGS_FIRST_ROWS_SQL),
     ("ratings_hash_split", rq.ratings_hash_split, rq.RATINGS_HASH_SPLIT_SQL),
@@ -33,6 +34,14 @@ def test_matches_reference_sql(spark, scale, name, query, sql):
     assert rows_of(query(spark, folder)) == sql_rows(folder, sql)
 
 
+def test_long_lists_of_likes_are_split(spark, monkeypatch):
+    rows = [(u, m, 5.0) for u in range(6) for m in range(40) if (u * m) % 5 != 1]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    whole = rows_of(together.liked_together(ratings))
+    monkeypatch.setattr(together, "PAIRS_EACH", 100)
+    assert rows_of(together.liked_together(ratings)) == whole and len(whole) == 400
+
+
 def test_profile_counts_null_as_a_value(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (2, None)], "user_id long, movie_id long")
     r = ops.ratings_profile(df).first()

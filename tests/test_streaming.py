@@ -6,7 +6,7 @@ import uuid
 from quarry.operators import ingest
 from quarry.operators.wordcount import raw_token_counts
 from quarry.streaming import jobs as st
-from quarry.streaming.sinks import latest_per_key
+from quarry.streaming.sinks import changelog_writer, latest_per_key, newest_version, read_snapshot, snapshot_writer
 
 
 def _publish(spark, rows, schema, folder, name):
@@ -27,17 +27,44 @@ def test_token_stream_equals_batch_and_survives_restart(spark, scratch):
         _publish(spark, [(i * 10 + j, None, line) for j, line in enumerate(batch)], st.FEED_SCHEMA, src, f"f{i}.parquet")
     q = st.start_token_count(st.read_stream(spark, src, st.FEED_SCHEMA), cp, out, preview=lambda b, i: seen.append(i), available_now=True)
     st.run_to_end(q)
-    assert dict(spark.read.parquet(out).collect()) == {"": 3, "A": 1, "a": 2, "b,": 1}
+    assert dict(read_snapshot(spark, out).collect()) == {"": 3, "A": 1, "a": 2, "b,": 1}
     assert seen == [0, 1]
     _publish(spark, [(99, None, "a b,")], st.FEED_SCHEMA, src, "f2.parquet")
     q = st.start_token_count(st.read_stream(spark, src, st.FEED_SCHEMA), cp, out, preview=lambda b, i: None, available_now=True)
     st.run_to_end(q)
-    got = dict(spark.read.parquet(out).collect())
+    got = dict(read_snapshot(spark, out).collect())
     assert got == {"": 3, "A": 1, "a": 3, "b,": 2}
     everything = spark.createDataFrame([(line,) for b in LINE_BATCHES for line in b], "line string")
     assert got == dict(raw_token_counts(everything).collect())
 
 
+def test_readers_keep_a_whole_table_while_versions_change(spark, scratch):
+    write = snapshot_writer(f"{scratch}/t")
+    states = [spark.createDataFrame([(n,)] * n, "n long") for n in range(1, 7)]
+    write(states[0], 0)
+    for batch, state in enumerate(states[1:], 1):
+        before = read_snapshot(spark, f"{scratch}/t")
+        state.write.mode("overwrite").parquet(f"{scratch}/t/version-{(newest_version(spark, f'{scratch}/t')[1] + 1) % 3}")  # cut off before its mark
+        assert read_snapshot(spark, f"{scratch}/t").count() == batch
+        write(state, batch)
+        write(states[0], batch)  # runs again
+        assert [r.n for r in before.collect()] == [batch] * batch
+        assert read_snapshot(spark, f"{scratch}/t").count() == batch + 1
+    assert len(os.listdir(f"{scratch}/t")) == 4
+
+
+def test_merged_changelog_equals_all_changes_and_stays_small(spark, scratch):
+    log, expected = f"{scratch}/log", {}
+    write = changelog_writer(log, ["k"], merge_every=2)
+    for batch in range(9):
+        rows = [(k, batch * 10 + k) for k in range(batch % 3, 4)]
+        expected |= dict(rows)
+        for _ in range(2):
+            write(spark.createDataFrame(rows, "k long, v long"), batch)
+        assert dict(latest_per_key(spark, log, ["k"]).collect()) == expected
+    assert len(os.listdir(f"{log}/changes")) == 4
+
+
 def test_movie_stats_stream_equals_batch(spark, scratch):
     src, cp, log = (os.path.join(scratch, x) for x in ("in", "cp", "log"))
     batches = [[(1, 10, 4.0, None), (2, 10, None, None)], [(1, 20, 2.0, None), (3, 10, 5.0, None), (3, None, 1.0, None)]]
@@ -110,10 +137,10 @@ def test_timed_trigger_runs_until_stopped(spark, scratch):
     try:
         q.processAllAvailable()
         assert q.isActive
-        assert dict(spark.read.parquet(out).collect()) == {"x": 2, "y": 1, "": 1}
+        assert dict(read_snapshot(spark, out).collect()) == {"x": 2, "y": 1, "": 1}
         _publish(spark, [(3, None, "y")], st.FEED_SCHEMA, src, "b.parquet")
         q.processAllAvailable()
-        assert dict(spark.read.parquet(out).collect()) == {"x": 2, "y": 2, "": 1}
+        assert dict(read_snapshot(spark, out).collect()) == {"x": 2, "y": 2, "": 1}
     finally:
         q.stop()
     assert not q.isActive
@@ -158,7 +185,7 @@ def test_text_file_stream_counts_like_batch(spark, scratch):
     stream = st.read_text_stream(spark, src, state_partitions=2)
     st.run_to_end(st.start_token_count(stream, cp, out, preview=lambda b, i: None, available_now=True))
     batch = spark.createDataFrame([(x,) for x in lines], "line string")
-    assert dict(spark.read.parquet(out).collect()) == dict(raw_token_counts(batch).collect())
+    assert dict(read_snapshot(spark, out).collect()) == dict(raw_token_counts(batch).collect())
 
 
 def test_stream_session_keeps_the_callers_settings(spark):
