@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import within_dates
 
 
-def distinct_catalog(movies: DataFrame, key: str = "movie_id") -> DataFrame:
+def distinct_catalog(movies: DataFrame) -> DataFrame:
     """One row per movie.
 
-    Catalog rows that share ``key`` are exact copies, so collapsing exact
+    Catalog rows of the same movie are exact copies, so collapsing exact
     repeats leaves one row per movie; ``distinct`` runs as a hash aggregate
     with map-side de-duplication.
     """
@@ -64,7 +64,7 @@ def movie_rating_report(ratings: DataFrame, movies: DataFrame, item: str = "movi
     Ordered by ``cntu`` descending, then ``movie_id``.
     """
     stats = movie_rating_stats(ratings, item=item)
-    catalog = distinct_catalog(movies.select(item, "title"), item)
+    catalog = distinct_catalog(movies.select(item, "title"))
     return (
         stats.join(catalog, item, "inner")
         .select(item, "title", "maxr", "minr", "cntu")
@@ -101,7 +101,7 @@ def user_favourites(
     are decoded.  Repeated rating rows stay repeated; catalog copies count once.
     """
     mine = ratings.where((F.col(user) == F.lit(user_id)) & (F.col(rating) > F.lit(threshold)))
-    catalog = distinct_catalog(movies.select(item, "title"), item)
+    catalog = distinct_catalog(movies.select(item, "title"))
     return mine.join(catalog, item, "inner").select(user, item, rating, "title")
 
 

@@ -24,7 +24,7 @@ def _root_fragment(folder: str) -> str:
     stripped = _SCHEME.sub("", folder)
     if stripped == folder:  # plain local path
         stripped = os.path.abspath(folder)
-    return stripped.rstrip("/") + "/"
+    return re.sub("/{2,}", "/", stripped).rstrip("/") + "/"
 
 
 def decoded_file_path() -> F.Column:

@@ -87,3 +87,17 @@ def test_per_row_and_per_partition_sinks(spark):
     parts = spark.sparkContext.accumulator(0)
     sinks.for_each_partition(df, lambda rows: parts.add(1))
     assert parts.value == 2
+
+
+def test_csv_keeps_line_breaks_in_fields(spark, scratch):
+    rows = [(1, 'two\nlines, "quoted"'), (2, "one"), (3, "\n\n")]
+    write_csv(spark.createDataFrame(rows, "id int, text string"), f"{scratch}/out")
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/out", line_breaks=True).collect())) == rows
+
+
+def test_paths_are_relative_for_any_spelling_of_the_folder(spark, scratch):
+    os.makedirs(f"{scratch}/d/sub")
+    with open(f"{scratch}/d/sub/a.txt", "w") as file:
+        file.write("x\n")
+    for folder in (f"{scratch}/d", f"{scratch}//d/", f"file:{scratch}//d", f"file://{scratch}/d//"):
+        assert [tuple(r) for r in read_text_folder(spark, folder).select("path", "line").collect()] == [("sub/a.txt", "x")]
