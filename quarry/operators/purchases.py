@@ -9,7 +9,7 @@ skew.  Per-product statistics then aggregate partially before their shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.prices import price_amount
@@ -87,3 +87,38 @@ def user_last_purchase(purchases: DataFrame) -> DataFrame:
     """
     last = purchases.where(F.col("paid_at").isNotNull()).groupBy("user_id").agg(latest_purchase_struct().alias("m"))
     return last.select("user_id", "m.trans_id", "m.product", "m.price", "m.paid_at")
+
+
+def month_number(day: F.Column) -> F.Column:
+    """Calendar months since year 0, so that months can be subtracted."""
+    return F.year(day) * 12 + F.month(day)
+
+
+def buyer_retention(purchases: DataFrame) -> DataFrame:
+    """Buyers who come back, by month of first purchase: ``cohort, months_after, n_buyers, share``.
+
+    Any row with ``paid_at`` is a purchase.  Each task reduces a buyer's rows to the
+    set of their months, which the calendar bounds, so one shuffle brings
+    buyers together whatever the number of their purchases.
+    """
+    month = F.trunc(F.col("paid_at").cast("date"), "month")
+    buyers = purchases.where(F.col("paid_at").isNotNull()).groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    active = buyers.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    after = (month_number(F.col("month")) - month_number(F.col("cohort"))).cast("int")
+    counts = active.groupBy("cohort", after.alias("months_after")).agg(F.count(F.lit(1)).alias("n_buyers"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("n_buyers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("n_buyers") / size)
+
+
+def sale_rows(purchases: DataFrame) -> DataFrame:
+    """Rows that may count as a sale: ``trans_id, paid_at, amount``, those without a valid price or a time left out."""
+    rows = purchases.select("trans_id", "paid_at", price_amount("price").alias("amount"))
+    return rows.where(F.col("paid_at").isNotNull() & F.col("amount").isNotNull())
+
+
+def daily_sales(purchases: DataFrame) -> DataFrame:
+    """``day, n_transactions, total``: each transaction counts once, on the day of its earliest valid row."""
+    first = sale_rows(purchases).groupBy("trans_id").agg(F.min(F.struct("paid_at", "amount")).alias("first"))
+    return first.groupBy(F.col("first.paid_at").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_transactions"), F.sum("first.amount").cast("decimal(28,2)").alias("total")
+    )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.models import returning
 from quarry.operators import purchases as ops
 from quarry.operators.ingest import write_outcomes
 from quarry.session import work_dir
@@ -46,6 +49,16 @@ def user_last_purchase(spark: SparkSession, tables: str) -> DataFrame:
     return ops.user_last_purchase(_purchases(spark, tables))
 
 
+def buyer_retention_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How many buyers come back in each month after their first purchase, by month of first purchase."""
+    return ops.buyer_retention(_purchases(spark, tables))
+
+
+def buyer_return_forecast_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each buyer's chance to buy again within 90 days of 2024, by a model of the buyers half a year before."""
+    return returning.forecast(_purchases(spark, tables), datetime(2023, 7, 1), datetime(2024, 1, 1))
+
+
 # Reference SQL (DuckDB dialect) stating what each query returns.
 
 # Prices parsed by the price grammar.
@@ -84,3 +97,20 @@ SELECT user_id, trans_id, product, price, paid_at FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY paid_at DESC, trans_id DESC) AS rn
   FROM purchases WHERE paid_at IS NOT NULL) WHERE rn = 1
 """
+
+# Buyers active in each month, by the month of their first purchase.
+BUYER_RETENTION_REPORT_SQL = """
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', paid_at) AS DATE) AS m FROM purchases WHERE paid_at IS NOT NULL),
+c AS (SELECT *, min(m) OVER (PARTITION BY user_id) AS cohort FROM active),
+n AS (SELECT cohort, CAST(date_diff('month', cohort, m) AS INTEGER) AS months_after, count(*) AS n_buyers FROM c GROUP BY ALL)
+SELECT cohort, months_after, n_buyers, n_buyers / max(n_buyers) OVER (PARTITION BY cohort) AS share FROM n
+"""
+
+# Transactions and revenue per day, each transaction at its earliest row with a valid price.
+DAILY_SALES_SQL = r"""
+WITH prices AS (SELECT DISTINCT price, amount FROM (""" + PURCHASE_PRICE_VALIDATE_SQL + r""") WHERE valid),
+t AS (SELECT trans_id, min(paid_at) AS paid_at, arg_min(amount, paid_at) AS amount
+      FROM purchases JOIN prices USING (price) WHERE paid_at IS NOT NULL GROUP BY trans_id)
+SELECT CAST(paid_at AS DATE) AS day, count(*) AS n_transactions, CAST(sum(amount) AS DECIMAL(28,2)) AS total
+FROM t GROUP BY day
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import search
 from quarry.operators import wordcount as wc
 from quarry.session import work_dir
 from quarry.sources import sinks
@@ -11,6 +12,10 @@ from quarry.sources.tables import read_table
 from quarry.sources.text import read_lines, read_numbered_lines
 
 
+#: Searches answered when none are given.
+SEARCHES = ("Shared notice, revision", "plugin dependency", "don't")
+
+
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "source_lines")
 
@@ -35,6 +40,13 @@ def file_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return wc.file_keywords(_lines(spark, tables), k)
 
 
+def text_search_job(spark: SparkSession, tables: str, searches: list[str] | None = None, index: str | None = None) -> DataFrame:
+    """Build a stored word index over all files and answer searches from it, best-matching files first."""
+    path = index or work_dir(spark, "word-index")
+    search.build_index(_lines(spark, tables), path)
+    return search.search(spark, path, list(SEARCHES) if searches is None else searches)
+
+
 def top_words(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent letter-run words, ranked."""
     return wc.top_words(_lines(spark, tables), k)
@@ -124,3 +136,18 @@ WORD_COUNTS_SORTED_TAB_FILE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY word) AS BIGINT) AS line_no, word || chr(9) || CAST(cnt AS VARCHAR) AS line
 FROM (""" + WORD_COUNTS_APOSTROPHE_SQL + """)
 """
+
+# The ten best files of each default search by BM25.
+TEXT_SEARCH_JOB_SQL = """
+WITH w AS (SELECT path, lower(unnest(regexp_extract_all(line, '[A-Za-z]+'))) AS word FROM source_lines),
+c AS (SELECT path, word, count(*) AS c FROM w GROUP BY ALL),
+f AS (SELECT path, sum(c) AS l FROM c GROUP BY path),
+n AS (SELECT word, count(*) AS n FROM c GROUP BY word),
+s AS (SELECT DISTINCT search, lower(unnest(regexp_extract_all(search, '[A-Za-z]+'))) AS word
+      FROM (VALUES ('Shared notice, revision'), ('plugin dependency'), ('don''t')) AS v(search)),
+r AS (SELECT search, path, round(sum(ln(1 + ((SELECT count(*) FROM f) - n + 0.5) / (n + 0.5))
+             * 2.2 * c / (c + 0.3 + 0.9 * l / (SELECT avg(l) FROM f))), 6) AS score
+      FROM s JOIN c USING (word) JOIN n USING (word) JOIN f USING (path) GROUP BY ALL)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, path) AS INTEGER) AS rank, path, score
+FROM r QUALIFY rank <= 10
+"""

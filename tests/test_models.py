@@ -192,3 +192,21 @@ def test_tuning_chooses_the_lowest_validation_error(spark):
     assert [r.chosen for r in rows] == [r is best for r in rows]
     assert best.mae < recommend.global_mean_mae(ratings)
     assert said[0].startswith(f"chosen: rank {best.rank}, regularization {best.reg_param};")
+
+
+def test_ranking_evaluation_counts_hits_of_both_lists(spark, ratings):
+    found = mq.recommender_ranking_eval_job(spark, data_dir("sf0.01")).first()
+    popular = (found.n_users, found.n_listed, found.popular_hits, round(found.popular_recall, 6))
+    assert [popular] == sql_rows(data_dir("sf0.01"), mq.POPULAR_RANKING_SQL)
+    train, test = recommend.holdout_parts(ratings)
+    liked = test.where("rating > 4").select("user_id", "movie_id").distinct().count()
+    assert found.model_hits > 10 * liked / train.select("movie_id").distinct().count()  # ten movies drawn at random
+    assert 0 < found.model_recall < 1
+
+
+def test_popular_movies_skip_those_a_user_knows(spark):
+    train = spark.createDataFrame([(1, 10), (1, 11), (1, 11), (2, 10), (2, 12), (3, 10), (3, 11), (4, 13)], "user_id long, movie_id long")
+    users = spark.createDataFrame([(1,), (4,), (9,)], "user_id long")
+    got = recommend.popular_new_movies(train, users, 2)
+    assert rows_of(got) == [(1, 12), (1, 13), (4, 10), (4, 11)]
+    assert rows_of(recommend.popular_new_movies(train, users, 9)) == [(1, 12), (1, 13), (4, 10), (4, 11), (4, 12)]

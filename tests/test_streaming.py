@@ -1,12 +1,17 @@
 import os
+import uuid
+from datetime import datetime
 
 import pytest
-import uuid
 
-from quarry.operators import ingest
+from quarry.models.scorer import load_scorer, train_scorer
+from quarry.operators import ingest, purchases
 from quarry.operators.wordcount import raw_token_counts
+from quarry.sources.tables import read_table
 from quarry.streaming import jobs as st
-from quarry.streaming.sinks import changelog_writer, latest_per_key, newest_version, read_snapshot, snapshot_writer
+from quarry.streaming.sinks import changelog_writer, latest_per_key, newest_version, read_snapshot, snapshot_writer, totals_writer
+
+from .conftest import data_dir, rows_of
 
 
 def _publish(spark, rows, schema, folder, name):
@@ -194,3 +199,47 @@ def test_stream_session_keeps_the_callers_settings(spark):
     assert session.conf.get("spark.sql.shuffle.partitions") == "3"
     assert session.conf.get("spark.sql.session.timeZone") == zone
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_late_rows_move_sales_between_days(spark, scratch):
+    src, cp, out = (os.path.join(scratch, x) for x in ("in", "cp", "out"))
+    day = lambda n, hour=0: datetime(2024, 1, n, hour)
+    batches = [
+        [("a", 1, "Milk", "2$", day(5)), ("b", 1, "Milk", "$3.50", day(5)), ("c", 2, "Tea", "N/A", day(4)), ("d", 2, "Tea", "1$", None)],
+        [("a", 1, "Milk", "2$", day(5)), ("a", 1, "Milk", "2$", day(5, 3)), ("c", 2, "Tea", "-4$", day(6))],  # a replay, a retry, a first valid price
+        [("a", 1, "Milk", "2$", day(3)), ("b", 1, "Milk", "3.50", day(5, 1))],  # an earlier row arrives late
+        [("b", 1, "Milk", "3.50", day(3)), ("b", 1, "Milk", "3.50", day(2))],
+    ]
+    sent = []
+    for n, batch in enumerate(batches):
+        _publish(spark, batch, st.PURCHASES_SCHEMA, src, f"f{n}.parquet")
+        sent += batch
+        st.run_to_end(st.start_daily_sales(st.read_stream(spark, src, st.PURCHASES_SCHEMA), cp, out, available_now=True))
+        assert rows_of(read_snapshot(spark, out)) == rows_of(purchases.daily_sales(spark.createDataFrame(sent, st.PURCHASES_SCHEMA)))
+    assert [str(r[0]) for r in rows_of(read_snapshot(spark, out))] == ["2024-01-02", "2024-01-03", "2024-01-06"]
+
+
+def test_totals_count_a_repeated_batch_once(spark, scratch):
+    write, frame = totals_writer(f"{scratch}/t", ["k"], "n"), lambda rows: spark.createDataFrame(rows, "k string, n long")
+    write(frame([("x", 2), ("y", 1)]), 0)
+    for _ in range(2):
+        write(frame([("x", 1), ("y", -1), ("z", 1)]), 1)
+    assert rows_of(read_snapshot(spark, f"{scratch}/t")) == [("x", 3), ("z", 1)]
+
+
+def test_stored_classifier_scores_a_stream_once_across_restarts(spark, scratch):
+    folder = data_dir("sf0.001")
+    manifest = read_table(spark, folder, "manifest").select(*[c.split()[0] for c in st.MANIFEST_SCHEMA.split(", ")])
+    trained = train_scorer(read_table(spark, folder, "passengers"))
+    trained.save(spark, f"{scratch}/model")
+    expected = trained.score(manifest)
+    rows = manifest.collect()
+    for n, part in enumerate((rows[::2], rows[1::2])):
+        _publish(spark, part, manifest.schema, f"{scratch}/in", f"f{n}.parquet")
+        for _ in range(2):  # the second run finds nothing new
+            stream = st.read_stream(spark, f"{scratch}/in", st.MANIFEST_SCHEMA)
+            st.run_to_end(st.start_survival_scoring(stream, f"{scratch}/cp", f"{scratch}/model", f"{scratch}/out", available_now=True))
+    assert rows_of(spark.read.parquet(f"{scratch}/out")) == rows_of(expected)
+    assert {r.survived for r in expected.collect()} == {0, 1}
+    odd = manifest.limit(1).selectExpr("* except (embarked, age)", "'?' AS embarked", "CAST(NULL AS DOUBLE) AS age")  # a port never seen
+    assert 0 < load_scorer(spark, f"{scratch}/model").score(odd).first().probability < 1

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.text import apostrophe_free_words, letter_runs, raw_tokens
+from quarry.operators import search
 from quarry.operators import wordcount as wc
 from quarry.plans import text_queries as tq
 
@@ -105,3 +106,21 @@ print("WORDS", *s.createDataFrame([("INDIGO caf\u00e9",)], "v string").select(ap
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_file_keywords_match_reference_sql(spark, scale):
     assert rows_of(tq.file_keywords(spark, data_dir(scale))) == sql_rows(data_dir(scale), tq.FILE_KEYWORDS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_search_job_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert rows_of(tq.text_search_job(spark, folder)) == sql_rows(folder, tq.TEXT_SEARCH_JOB_SQL)
+
+
+def test_searches_from_a_stored_index(spark, scratch):
+    lines = [("b", "Tea and milk"), ("a", "milk, tea"), ("a", "and"), ("c", "Tea tea TEA"), ("d", "123"), ("e", "coffee")]
+    search.build_index(spark.createDataFrame(lines, "path string, line string"), f"{scratch}/index", folders=3)
+    ask = lambda *searches, k=10: [tuple(r) for r in search.search(spark, f"{scratch}/index", list(searches), k).orderBy("search", "rank").collect()]
+    assert [r[1:3] for r in ask("tea")] == [(1, "c"), (2, "a"), (3, "b")]  # a and b tie
+    assert [r[1:] for r in ask("MILK tea")] == [r[1:] for r in ask("tea Milk milk")]
+    assert len(ask("coffee", "coffee")) == 1 and ask("coffee", "tea", k=1)[1][2] == "c"
+    assert ask("unheard", "123", "") == [] and ask() == []
+    search.build_index(spark.createDataFrame([], "path string, line string"), f"{scratch}/empty")
+    assert search.search(spark, f"{scratch}/empty", ["tea"]).count() == 0
