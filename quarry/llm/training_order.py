@@ -5,7 +5,8 @@ Feistel permutation gives every sequence its slot in the training order; slots
 beyond the number of sequences are permuted again until they fall inside
 (cycle-walking), so the order has no gaps and needs no table.  Each shard holds a
 range of slots with a fixed number of bytes per sequence: a reader finds a slot
-by arithmetic alone and can resume anywhere.
+by arithmetic alone and can resume anywhere.  Until they stand in their shards,
+sequences are kept deflated, since both the first copy and the shuffle hold all of them.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from quarry.llm.tokens import encode
 from quarry.llm.words import mix
@@ -42,7 +44,7 @@ def feistel(index: np.ndarray, count: int, key: int, rounds: int = 4) -> np.ndar
 
 
 def sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
-    """Sequences of ``length`` tokens, numbered within each task; each batch's last one is padded with ``end_id``."""
+    """Deflated sequences of ``length`` tokens, numbered within each task; each batch's last one is padded with ``end_id``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, row = TaskContext.get().partitionId(), 0
@@ -58,13 +60,18 @@ def sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> Data
                     first, last = np.searchsorted(ends, [start, start + len(piece) - 1], side="right")
                     raw = np.pad(piece, (0, length - len(piece)), constant_values=end_id).astype("<u2").tobytes()
                     held = [None if pd.isna(name) else int(name) for name in names[first : last + 1]]
-                    rows.append((part, row, held, len(piece), zlib.crc32(raw), raw))
+                    rows.append((part, row, held, len(piece), zlib.crc32(raw), zlib.compress(raw, 1)))
                     row += 1
                 yield pd.DataFrame(rows, columns=["part", "row", "doc_ids", "n_tokens", "ids_crc32", "tokens"])
 
     return docs.mapInPandas(cut, SEQUENCES)
 
 
+@F.pandas_udf(BinaryType())
+def inflated(tokens: pd.Series) -> pd.Series:
+    return tokens.map(zlib.decompress)
+
+
 def write_shards(
     docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_id", text: str = "text", length: int = 1024, end_id: int = 0,
     key: int = 0, shard_sequences: int = 8192,
@@ -97,8 +104,9 @@ def write_shards(
 
     placed = found.withColumn("slot", slot("part", "row")).withColumn("shard", F.floor(F.col("slot") / shard_sequences))
     (
-        placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
+        placed.select("shard", "slot", "tokens")
         .repartition("shard")
+        .select("shard", "slot", inflated("tokens").cast("string").alias("value"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", "value")
         .write.partitionBy("shard")
@@ -106,3 +114,35 @@ def write_shards(
     )
     offset = F.col("slot") % shard_sequences * (2 * length + 1)
     return placed.select("slot", "shard", offset.alias("offset"), "doc_ids", "n_tokens", "ids_crc32")
+
+
+def read_shards(
+    spark: SparkSession, path: str, start: int = 0, end: int | None = None, length: int = 1024, shard_sequences: int = 8192
+) -> DataFrame:
+    """Sequences from slot ``start`` up to, but without, slot ``end``: ``slot, ids``, in any order.
+
+    Only the shards that hold these slots are read, so a run that stopped resumes where
+    it was; sort by ``slot`` to follow the training order.  ``length`` and
+    ``shard_sequences`` must be those of ``write_shards``; a shard that doesn't consist of
+    whole sequences is an error.  Slots that don't exist are left out, and a folder
+    without shards has no sequences.  Each task holds one shard at a time.
+    """
+    stride, first = 2 * length + 1, F.col("shard").cast("long") * shard_sequences
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # there are no files
+        files = files.withColumn("shard", F.lit(0))
+    held = files.where(F.col("shard") >= start // shard_sequences)
+    if end is not None:
+        held = held.where(F.col("shard") <= (end - 1) // shard_sequences)
+    broken = F.raise_error(F.concat(F.col("path"), F.lit(f" doesn't consist of sequences of {length} tokens")))
+    count = F.when(F.col("length") % stride == 0, (F.col("length") / stride).cast("int")).otherwise(broken.cast("int"))
+    low = F.greatest(F.lit(start) - first, F.lit(0))
+    high = F.least(count, F.lit(end) - first) if end is not None else count
+    places = F.filter(F.sequence(F.lit(0), count), lambda n: (n >= low) & (n < high))
+    cut = F.transform(places, lambda n: F.struct((first + n).alias("slot"), F.substring(F.col("content"), n * stride + 1, F.lit(2 * length)).alias("tokens")))
+
+    @F.pandas_udf("array<int>")
+    def ids(tokens: pd.Series) -> pd.Series:
+        return tokens.map(lambda raw: np.frombuffer(raw, "<u2").astype(np.int32))
+
+    return held.select(F.inline(cut)).select("slot", ids("tokens").alias("ids"))

@@ -146,6 +146,20 @@ def test_shards_hold_every_sequence_at_its_slot(docs, scratch):
             assert zlib.crc32(shard.read(128)) == row.ids_crc32
 
 
+def test_reading_shards_resumes_at_any_slot(spark, docs, scratch):
+    sizes = {"length": 64, "shard_sequences": 10}
+    rows = training_order.write_shards(docs, f"{scratch}/shards", tokenizer(), key=3, **sizes).toPandas().set_index("slot")
+    crc = lambda found: {r.slot: zlib.crc32(np.array(r.ids, dtype="<u2").tobytes()) for r in found.collect()}
+    read = lambda *slots: training_order.read_shards(spark, f"{scratch}/shards", *slots, **sizes)
+    assert len(rows) > 25 and crc(read()) == rows.ids_crc32.to_dict()
+    for stop in (0, 9, 10, 13, len(rows), len(rows) + 50):
+        before, after = read(0, stop), read(stop)
+        assert before.count() + after.count() == len(rows) and crc(before) | crc(after) == rows.ids_crc32.to_dict()
+    assert sorted(r.slot for r in read(8, 21).collect()) == list(range(8, 21))
+    with pytest.raises(Exception, match="doesn't consist of sequences"):
+        training_order.read_shards(spark, f"{scratch}/shards", length=100, shard_sequences=10).collect()
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 64, 1000])
 def test_feistel_is_a_permutation(count):
     assert sorted(training_order.feistel(np.arange(count), count, 9)) == list(range(count))
@@ -290,3 +304,4 @@ def test_empty_tables_give_empty_results(spark, empty, scratch):
         training_order.write_shards(empty, f"{scratch}/none", tokenizer()),
     ):
         assert found.count() == 0
+    assert training_order.read_shards(spark, f"{scratch}/none").count() == 0
