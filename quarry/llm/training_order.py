@@ -5,8 +5,8 @@ Feistel permutation gives every sequence its slot in the training order; slots
 beyond the number of sequences are permuted again until they fall inside
 (cycle-walking), so the order has no gaps and needs no table.  Each shard holds a
 range of slots with a fixed number of bytes per sequence: a reader finds a slot
-by arithmetic alone and can resume anywhere.  Until they stand in their shards,
-sequences are kept deflated, since both the first copy and the shuffle hold all of them.
+by arithmetic alone and can resume anywhere.  The first copy of
+the sequences and the shuffle hold all tokens too, so both are compressed more than usual.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from quarry.session import work_dir
 
 SEQUENCES = "part long, row long, doc_ids array<long>, n_tokens long, ids_crc32 long, tokens binary"
 
+#: How the first copy is compressed: it is written and read once, so a higher level pays.
+STORED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
+
 
 def feistel(index: np.ndarray, count: int, key: int, rounds: int = 4) -> np.ndarray:
     """A permutation of ``0 .. count - 1`` that depends on ``key``, applied to ``index``."""
@@ -44,7 +47,7 @@ def feistel(index: np.ndarray, count: int, key: int, rounds: int = 4) -> np.ndar
 
 
 def sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
-    """Deflated sequences of ``length`` tokens, numbered within each task; each batch's last one is padded with ``end_id``."""
+    """Sequences of ``length`` tokens, numbered within each task; each batch's last one is padded with ``end_id``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, row = TaskContext.get().partitionId(), 0
@@ -60,13 +63,18 @@ def sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> Data
                     first, last = np.searchsorted(ends, [start, start + len(piece) - 1], side="right")
                     raw = np.pad(piece, (0, length - len(piece)), constant_values=end_id).astype("<u2").tobytes()
                     held = [None if pd.isna(name) else int(name) for name in names[first : last + 1]]
-                    rows.append((part, row, held, len(piece), zlib.crc32(raw), zlib.compress(raw, 1)))
+                    rows.append((part, row, held, len(piece), zlib.crc32(raw), raw))
                     row += 1
                 yield pd.DataFrame(rows, columns=["part", "row", "doc_ids", "n_tokens", "ids_crc32", "tokens"])
 
     return docs.mapInPandas(cut, SEQUENCES)
 
 
+@F.pandas_udf(BinaryType())
+def deflated(tokens: pd.Series) -> pd.Series:
+    return tokens.map(zlib.compress)
+
+
 @F.pandas_udf(BinaryType())
 def inflated(tokens: pd.Series) -> pd.Series:
     return tokens.map(zlib.decompress)
@@ -92,7 +100,7 @@ def write_shards(
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     stored = work_dir(spark, "sequences")
-    sequences(docs, tokenizer, length, end_id).write.option("compression", "zstd").parquet(stored)
+    sequences(docs, tokenizer, length, end_id).write.options(**STORED).parquet(stored)
     found = spark.read.parquet(stored)
     parts = found.groupBy("part").count().orderBy("part").toPandas()  # one row per task
     count = int(parts["count"].sum())
@@ -104,7 +112,7 @@ def write_shards(
 
     placed = found.withColumn("slot", slot("part", "row")).withColumn("shard", F.floor(F.col("slot") / shard_sequences))
     (
-        placed.select("shard", "slot", "tokens")
+        placed.select("shard", "slot", deflated("tokens").alias("tokens"))
         .repartition("shard")
         .select("shard", "slot", inflated("tokens").cast("string").alias("value"))
         .sortWithinPartitions("shard", "slot")
