@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,20 @@ def test_long_lists_of_likes_are_split(spark, monkeypatch):
     assert rows_of(together.liked_together(ratings)) == whole and len(whole) == 400
 
 
+def test_pairs_are_counted_in_blocks_and_single_likers_dropped(spark, monkeypatch):
+    lists = pa.array([[1, 2, 3, 9], [2, 3, 9], [4, 9]], pa.list_(pa.int32()))
+    ints = lambda *values: pa.array(values, pa.int32())
+    batch = pa.RecordBatch.from_arrays([lists, ints(0, 0, 0), ints(9, 1, 9), ints(3, 3, 3)], names=["liked", "low", "high", "blocks"])
+    counted = pa.Table.from_batches(together.count_pairs([batch, batch.slice(0, 1)])).append_column("least", pa.array([2] * 3))
+    blocks = [list(together.add_counts(counted.slice(k, 1).to_batches()))[0] for k in range(3)]
+    got = sorted(tuple(r.values()) for block in blocks for r in block.to_pylist())
+    assert got == [(1, 2, 2), (1, 3, 2), (1, 9, 2), (2, 3, 3), (2, 9, 3), (3, 9, 2)]
+    ratings = spark.createDataFrame([(u, m, 5.0) for u in range(5) for m in range(u, 30)], "user_id long, movie_id long, rating double")
+    whole = rows_of(together.liked_together(ratings))
+    monkeypatch.setattr(together, "PAIRS_TOGETHER", 300)
+    assert rows_of(together.liked_together(ratings)) == whole and len(whole) > 200
+
+
 def test_profile_counts_null_as_a_value(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (2, None)], "user_id long, movie_id long")
     r = ops.ratings_profile(df).first()
