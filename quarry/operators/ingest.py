@@ -27,6 +27,9 @@ REASONS = ("null_field", "bad_rating", "unknown_movie", "bad_time")
 VALID_DIR = "status=valid"
 QUARANTINE_DIR = "status=quarantine"
 
+#: Rows, on average, that a task reduces to the latest ratings.
+ROWS_TOGETHER = 500_000
+
 LATEST_SCHEMA = "user_id long, movie_id long, rating double, rated_at timestamp_ntz"
 
 
@@ -73,12 +76,14 @@ def latest_ratings(rows: DataFrame) -> DataFrame:
     time (so times become unique per pair), the second takes the latest time
     and its rating, falling back to the NULL-time rating for pairs that have
     no time at all.  Nothing is sorted, and a heavy rater's pairs are spread
-    by the (user, movie) hash.
+    by the (user, movie) hash.  The rows are counted first, so that more of them
+    mean more tasks, not larger ones.
     """
+    tasks = rows.count() // ROWS_TOGETHER + 1
     per_time = (
         rows.where(F.col("movie_id").isNotNull())
         .select("user_id", "movie_id", "rating", "rated_at")
-        .repartition("user_id", "movie_id")
+        .repartition(tasks, "user_id", "movie_id")
         .groupBy("user_id", "movie_id", "rated_at")
         .agg(F.max("rating").alias("rating"))
     )

@@ -94,6 +94,14 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     assert got == [(1, 10, 3.0, t2), (1, 20, 2.0, None)]
 
 
+def test_more_ratings_are_reduced_in_more_tasks(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("id % 50 AS user_id", "id % 7 AS movie_id", "CAST(id AS double) AS rating", "CAST(NULL AS timestamp_ntz) AS rated_at")
+    whole = sorted(map(tuple, ingest.latest_ratings(rows).collect()))
+    monkeypatch.setattr(ingest, "ROWS_TOGETHER", 100)
+    split = ingest.latest_ratings(rows)
+    assert split.rdd.getNumPartitions() == 21 and sorted(map(tuple, split.collect())) == whole and len(whole) == 350
+
+
 def test_purchase_streams(spark, scratch):
     import datetime as dt
 
