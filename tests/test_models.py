@@ -210,3 +210,13 @@ def test_popular_movies_skip_those_a_user_knows(spark):
     got = recommend.popular_new_movies(train, users, 2)
     assert rows_of(got) == [(1, 12), (1, 13), (4, 10), (4, 11)]
     assert rows_of(recommend.popular_new_movies(train, users, 9)) == [(1, 12), (1, 13), (4, 10), (4, 11), (4, 12)]
+
+
+def test_best_movies_are_those_the_model_recommends(als_model, monkeypatch):
+    monkeypatch.setattr(recommend, "USERS_EACH", 50)
+    monkeypatch.setattr(recommend, "MOVIES_EACH", 100)
+    lists = lambda df: {r.user_id: [x.rating for x in r.recommendations] for r in df.collect()}
+    expected = lists(als_model.recommendForAllUsers(12))
+    assert lists(recommend.best_movies(als_model, 12)) == expected
+    few = als_model.userFactors.select(F.col("id").alias("user_id")).where("user_id % 3 = 0")
+    assert lists(recommend.best_movies(als_model, 12, few)) == {user: best for user, best in expected.items() if user % 3 == 0}
