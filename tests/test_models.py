@@ -194,6 +194,15 @@ def test_tuning_chooses_the_lowest_validation_error(spark):
     assert said[0].startswith(f"chosen: rank {best.rank}, regularization {best.reg_param};")
 
 
+def test_tuning_fits_settings_side_by_side_in_fewer_blocks(spark, ratings, monkeypatch):
+    blocks, train = [], recommend.train_als
+    monkeypatch.setattr(recommend, "train_als", lambda rows, settings: blocks.append(settings.blocks) or train(rows, settings))
+    grid = (recommend.AlsSettings(rank=2, max_iter=1), recommend.AlsSettings(rank=3, max_iter=1, blocks=3))
+    recommend.tune(ratings, grid, report=lambda text: None)
+    half = max(1, spark.sparkContext.defaultParallelism // 2)
+    assert sorted(blocks[:2]) == sorted([half, 3]) and blocks[2] in (half, 3)
+
+
 def test_ranking_evaluation_counts_hits_of_both_lists(spark, ratings):
     found = mq.recommender_ranking_eval_job(spark, data_dir("sf0.01")).first()
     popular = (found.n_users, found.n_listed, found.popular_hits, round(found.popular_recall, 6))
