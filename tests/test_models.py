@@ -229,3 +229,21 @@ def test_best_movies_are_those_the_model_recommends(als_model, monkeypatch):
     assert lists(recommend.best_movies(als_model, 12)) == expected
     few = als_model.userFactors.select(F.col("id").alias("user_id")).where("user_id % 3 = 0")
     assert lists(recommend.best_movies(als_model, 12, few)) == {user: best for user, best in expected.items() if user % 3 == 0}
+
+
+def test_highest_products_equal_those_of_all_pairs(monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(recommend, "MOVIES_TOGETHER", 64)
+    rng = np.random.default_rng(0)
+    users, movies = rng.normal(size=(30, 8)).astype(np.float32), rng.normal(size=(8, 1000)).astype(np.float32)
+    users[3], movies[:, 500:600] = 0, movies[:, :1]  # one user without any taste, a hundred equal movies
+    norms = np.linalg.norm(movies.astype(np.float64), axis=0)
+    movies, norms = movies[:, np.argsort(-norms)], -np.sort(-norms)
+    scores = np.zeros((30, 1000), np.float32)
+    for k in range(8):
+        scores += np.multiply.outer(users[:, k], movies[k])
+    for n in (1, 12, 100, 1000):
+        best, columns = recommend.highest_products(users, movies, norms, n)
+        assert (np.sort(best, axis=1) == np.sort(scores, axis=1)[:, -n:]).all()
+        assert (np.take_along_axis(scores, columns, 1) == best).all() and all(len(set(row)) == n for row in columns)
